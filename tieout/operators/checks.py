@@ -110,7 +110,8 @@ def ar_metrics(inp: ArInputs, tolerance: Decimal = TOLERANCE) -> DataFrame:
     return m
 
 
-def ar_checks(metrics: DataFrame, tolerance: Decimal = TOLERANCE, missing_fails_all: bool = False) -> DataFrame:
+def ar_checks(metrics: DataFrame, tolerance: Decimal = TOLERANCE, missing_fails_all: bool = False,
+              missing_detail: str = "missing_report") -> DataFrame:
     """Six check rows per snapshot, in gate order, with the verdict.
 
     With ``missing_fails_all`` a snapshot lacking its summary, detail or open
@@ -164,7 +165,7 @@ def ar_checks(metrics: DataFrame, tolerance: Decimal = TOLERANCE, missing_fails_
         if missing_fails_all:
             skipped = F.when(missing, F.lit(False)).otherwise(skipped)
             passed = F.when(missing, F.lit(False)).otherwise(passed)
-            detail = F.when(missing, F.lit("missing_report"))
+            detail = F.when(missing, F.lit(missing_detail))
         else:
             detail = F.lit(None).cast("string")
         passes.append(passed)
@@ -225,12 +226,12 @@ class CashInputs:
     bs_total: DataFrame
 
 
-def cash_metrics(inp: CashInputs, tolerance: Decimal = TOLERANCE) -> DataFrame:
+def cash_metrics(inp: CashInputs, tolerance: Decimal = TOLERANCE, keys: list[str] = SNAP) -> DataFrame:
     """One row per snapshot with both totals and the account comparisons."""
-    gl = inp.gl.select(*SNAP, "account_number", F.col("amount").alias("gl_amount"))
-    bs = inp.bs.select(*SNAP, "account_number", F.col("amount").alias("bs_amount"))
-    both = gl.join(bs, SNAP + ["account_number"], "full_outer")
-    per = both.groupBy(*SNAP).agg(
+    gl = inp.gl.select(*keys, "account_number", F.col("amount").alias("gl_amount"))
+    bs = inp.bs.select(*keys, "account_number", F.col("amount").alias("bs_amount"))
+    both = gl.join(bs, keys + ["account_number"], "full_outer")
+    per = both.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.when(F.col("bs_amount").isNull(), F.col("account_number")))).alias("gl_only"),
         F.array_sort(F.collect_list(F.when(F.col("gl_amount").isNull(), F.col("account_number")))).alias("bs_only"),
         F.array_sort(
@@ -242,12 +243,12 @@ def cash_metrics(inp: CashInputs, tolerance: Decimal = TOLERANCE) -> DataFrame:
             )
         ).alias("mismatched"),
     )
-    gl_total = inp.gl.groupBy(*SNAP).agg(_sum("amount").alias("gl_total"))
-    bs_total = inp.bs_total.select(*SNAP, F.col("amount").alias("bs_total"))
-    m = inp.snapshots.join(gl_total, SNAP, "left").join(bs_total, SNAP, "left").join(per, SNAP, "left")
+    gl_total = inp.gl.groupBy(*keys).agg(_sum("amount").alias("gl_total"))
+    bs_total = inp.bs_total.select(*keys, F.col("amount").alias("bs_total"))
+    m = inp.snapshots.join(gl_total, keys, "left").join(bs_total, keys, "left").join(per, keys, "left")
     empty = F.array().cast("array<string>")
     return m.select(
-        *SNAP, "has_gl", "has_bs",
+        *keys, "has_gl", "has_bs",
         F.coalesce("gl_total", zero()).alias("gl_total"),
         F.coalesce("bs_total", zero()).alias("bs_total"),
         F.coalesce("gl_only", empty).alias("gl_only"),
@@ -256,7 +257,8 @@ def cash_metrics(inp: CashInputs, tolerance: Decimal = TOLERANCE) -> DataFrame:
     )
 
 
-def cash_checks(metrics: DataFrame, tolerance: Decimal = TOLERANCE, missing_fails_all: bool = False) -> DataFrame:
+def cash_checks(metrics: DataFrame, tolerance: Decimal = TOLERANCE, missing_fails_all: bool = False,
+                keys: list[str] = SNAP, missing_detail: str = "missing_report") -> DataFrame:
     """Three check rows per snapshot with both totals and the verdict."""
     delta = (F.col("bs_total") - F.col("gl_total")).cast(MONEY)
     p1 = _ties(F.col("bs_total"), F.col("gl_total"), tolerance)
@@ -269,12 +271,12 @@ def cash_checks(metrics: DataFrame, tolerance: Decimal = TOLERANCE, missing_fail
         detail = F.lit(None).cast("string")
         if missing_fails_all:
             passed = F.when(missing, F.lit(False)).otherwise(passed)
-            detail = F.when(missing, F.lit("missing_report"))
+            detail = F.when(missing, F.lit(missing_detail))
         passes.append(passed)
         structs.append(
             F.struct(F.lit(no).alias("check_no"), F.lit(names[no]).alias("name"), passed.alias("passed"), d.alias("delta"), detail.alias("detail"))
         )
     return metrics.select(
-        *SNAP, "gl_total", "bs_total", "gl_only", "bs_only", "mismatched",
+        *keys, "gl_total", "bs_total", "gl_only", "bs_only", "mismatched",
         _all(passes).alias("verdict"), F.inline(F.array(*structs)),
     )

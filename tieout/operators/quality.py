@@ -31,7 +31,10 @@ BROADCAST_ROW_LIMIT = 100_000
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a side only when its row count is proven small; else let the planner choose."""
+    """Broadcast a side only when its row count is proven small; else let the planner choose.
+
+    Callers check a table once and reuse the returned DataFrame.
+    """
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
@@ -159,7 +162,7 @@ def assign_direction(items: DataFrame, txn_rules: DataFrame) -> DataFrame:
     from the rules is 'unmapped_txn_type'.
     """
     rules = txn_rules.select(F.col("txn_type").alias("_type"), F.col("allowed_sign").alias("_sign"))
-    joined = items.join(bounded_broadcast(rules), items.txn_type == rules._type, "left")
+    joined = items.join(rules, items.txn_type == rules._type, "left")
     bal, sign = F.col("open_balance"), F.col("_sign")
     direction = (
         F.when((sign == "positive") & (bal > 0), F.lit(INCREASE))
@@ -206,7 +209,7 @@ def classify_accounts(bs_accounts: DataFrame, gl_headers: DataFrame, account_rol
 def unmapped_txn_types(detail: DataFrame, oi: DataFrame, txn_rules: DataFrame) -> DataFrame:
     """Distinct item types per snapshot without a direction rule, with item counts."""
     items = detail.select(*SNAP, "txn_type").unionByName(oi.select(*SNAP, "txn_type"))
-    unknown = items.join(bounded_broadcast(txn_rules.select("txn_type")), "txn_type", "left_anti")
+    unknown = items.join(txn_rules.select("txn_type"), "txn_type", "left_anti")
     return unknown.groupBy(*SNAP, "txn_type").agg(F.count(F.lit(1)).alias("items"))
 
 

@@ -114,7 +114,7 @@ def gl_cash_total(chosen: DataFrame, cash_endings: DataFrame) -> DataFrame:
 def with_roles(accounts: DataFrame, account_roles: DataFrame) -> DataFrame:
     """Add ``role`` (the account's role, 'other' when it has none) and ``counted``."""
     roles = account_roles.select(F.col("account_number").alias("_n"), F.col("account_role").alias("_role"))
-    joined = accounts.join(F.broadcast(roles), accounts.account_number == roles._n, "left")
+    joined = accounts.join(roles, accounts.account_number == roles._n, "left")
     role = F.coalesce(F.col("_role"), F.lit("other"))
     return joined.withColumn("role", role).withColumn("counted", role == CASH_ROLE).drop("_n", "_role")
 

@@ -123,7 +123,7 @@ def classify_general_ledger(rows: DataFrame, account_roles: DataFrame) -> DataFr
         _at(cells, c["name"])["value"].alias("name"),
         F.when(amount_cell["kind"] == "number", cell_money(amount_cell["kind"], amount_cell["value"], "gl")["value"]).alias("amount"),
     )
-    base = base.join(F.broadcast(cash_numbers), base.account_number == cash_numbers._cash_number, "left").drop("_cash_number")
+    base = base.join(cash_numbers, base.account_number == cash_numbers._cash_number, "left").drop("_cash_number")
     base = base.withColumn("is_cash", F.col("account_number").isNotNull() & F.coalesce("_is_cash", F.lit(False))).drop("_is_cash")
     marker = (
         F.when(F.col("account_number").isNotNull(), F.struct(F.col("account_number").alias("acct"), F.col("is_cash").alias("cash"), F.col("row_idx").alias("header_row")))

@@ -63,11 +63,17 @@ class Close:
 
     @cached_property
     def account_roles(self) -> DataFrame:
-        return self.landing.account_roles()
+        """Account roles, broadcast once its size is proven small."""
+        from tieout.operators.quality import bounded_broadcast
+
+        return bounded_broadcast(self.landing.account_roles())
 
     @cached_property
     def txn_rules(self) -> DataFrame:
-        return self.landing.txn_rules()
+        """Transaction rules, broadcast once its size is proven small."""
+        from tieout.operators.quality import bounded_broadcast
+
+        return bounded_broadcast(self.landing.txn_rules())
 
     @cached_property
     def tenants(self) -> DataFrame:
@@ -171,6 +177,13 @@ class Close:
         return workbooks.gl_cash_transactions(self.gl_rows)
 
     # --- quality ------------------------------------------------------------------------
+    @cached_property
+    def directed(self) -> DataFrame:
+        """Detail and open invoices items with amount, direction and rule."""
+        from tieout.operators.quality import assign_direction
+
+        return assign_direction(self.detail.unionByName(self.open_invoices), self.txn_rules)
+
     @cached_property
     def quarantine(self) -> DataFrame:
         csv_part = reports.quarantine_rows(self.summary_rows, self.detail_rows, self.oi_rows, self.cbd_rows)
