@@ -23,11 +23,12 @@ def customer_key(name: Column) -> Column:
     """Join key of a customer name.
 
     Every run of Unicode white space becomes one space, the ends are trimmed
-    and the text is case-folded (upper then lower, so 'ß' folds to 'ss').
+    and the text is case-folded (upper then lower; 'ß' folds to 'ss').
     Punctuation, accents and trailing dashes are kept.
     """
     collapsed = F.trim(F.regexp_replace(name, r"(?U)\s+", " "))
-    return F.lower(F.upper(collapsed))
+    # Spark maps case one code point at a time, so the sharp s is folded explicitly.
+    return F.regexp_replace(F.lower(F.upper(collapsed)), "[ßẞ]", "ss")
 
 
 def account_label_parts(label: Column) -> tuple[Column, Column]:

@@ -22,6 +22,35 @@ from tieout.sources.xlsx_grid import xlsx_sheet_rows
 from tieout.session import fresh_folder
 
 KEEP = ["tenant_id", "as_of_date", "report_type"]
+LANDING_TABLES = ["report_files", "tenant_directory", "account_roles", "txn_rules"]
+_SHARED: dict = {}
+
+
+def _tables_version(spark: SparkSession, folder: str) -> tuple:
+    """Modification times and sizes of a folder's landing tables (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in LANDING_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            out.append((name, fs.getFileStatus(path).getModificationTime(), summary.getLength(), summary.getFileCount()))
+    return tuple(out)
+
+
+def shared_close(spark: SparkSession, folder: str) -> "Close":
+    """The one ``Close`` of a landing folder within a Spark application.
+
+    Queries over the same, unchanged folder reuse its staged parse (the
+    files are read and flattened once per application); a change to any
+    landing table gives a new one.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), _tables_version(spark, folder))
+    if key not in _SHARED:
+        _SHARED[key] = Close(spark, folder)
+    return _SHARED[key]
 
 
 class Close:
@@ -33,6 +62,7 @@ class Close:
         self.tolerance = tolerance
         self.stage = stage
         self._stage_root = None
+        self._stage_seq = 0
 
     def _staged(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a parsed layer once to the shared folder and read it back.
@@ -45,7 +75,8 @@ class Close:
             return df
         if self._stage_root is None:
             self._stage_root = fresh_folder(self.spark, "stage")
-        path = f"{self._stage_root}/{name}"
+        self._stage_seq += 1
+        path = f"{self._stage_root}/{self._stage_seq:03d}-{name}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.config import AGING_DETAIL, AR_TYPES, CASH_TYPES
 from tieout.operators import checks as chk
 from tieout.operators import quality, totals
-from tieout.plans.context import Close
+from tieout.plans.context import Close, shared_close
 from tieout.sources import fingerprint
 from tieout.sources.decoding import decode_files as _decode
 from tieout.sources.xlsx_grid import xlsx_cell_grid as _cells
@@ -22,32 +22,32 @@ SNAP = ["tenant_id", "as_of_date"]
 
 def discover_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The one file each report of a snapshot is read from, chosen by name needles."""
-    return Close(spark, folder).chosen
+    return shared_close(spark, folder).chosen
 
 
 def missing_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Required report types a snapshot lacks (four AR, two cash)."""
-    return Close(spark, folder).missing
+    return shared_close(spark, folder).missing
 
 
 def fingerprint_files(spark: SparkSession, folder: str) -> DataFrame:
     """SHA-256 of every landed file and its rank among same-content copies."""
-    return fingerprint.fingerprint_files(Close(spark, folder).files)
+    return fingerprint.fingerprint_files(shared_close(spark, folder).files)
 
 
 def decode_files(spark: SparkSession, folder: str) -> DataFrame:
     """Encoding label and decoded text of every CSV export; workbooks 'xlsx'."""
-    return _decode(Close(spark, folder).files).select("path", "encoding", "refused", "text")
+    return _decode(shared_close(spark, folder).files).select("path", "encoding", "refused", "text")
 
 
 def csv_cell_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered cell rows of every chosen CSV export."""
-    return Close(spark, folder).csv_grid.select("path", "row_idx", "cells").dropDuplicates(["path", "row_idx"])
+    return shared_close(spark, folder).csv_grid.select("path", "row_idx", "cells").dropDuplicates(["path", "row_idx"])
 
 
 def xlsx_cell_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Typed non-empty cells of every chosen workbook's active sheet."""
-    rows = Close(spark, folder).sheet_rows.dropDuplicates(["path", "row_idx"])
+    rows = shared_close(spark, folder).sheet_rows.dropDuplicates(["path", "row_idx"])
     return _cells(rows)
 
 
@@ -55,165 +55,165 @@ def xlsx_cell_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_aging_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per customer of each chosen Aging Summary."""
-    return Close(spark, folder).summary.drop("tenant_id", "as_of_date", "report_type")
+    return shared_close(spark, folder).summary.drop("tenant_id", "as_of_date", "report_type")
 
 
 def flatten_aging_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Open items of each chosen Aging Detail with their reported bucket."""
-    return Close(spark, folder).detail.drop("tenant_id", "as_of_date", "report_type")
+    return shared_close(spark, folder).detail.drop("tenant_id", "as_of_date", "report_type")
 
 
 def flatten_open_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Open items of each chosen Open Invoices report under their customer."""
-    return Close(spark, folder).open_invoices.drop("tenant_id", "as_of_date", "report_type", "bucket")
+    return shared_close(spark, folder).open_invoices.drop("tenant_id", "as_of_date", "report_type", "bucket")
 
 
 def customer_ending_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Ending balance per customer from each chosen Customer Balance Detail."""
-    return Close(spark, folder).endings.select("path", "customer_key", "amount")
+    return shared_close(spark, folder).endings.select("path", "customer_key", "amount")
 
 
 def printed_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Grand, bucket and customer totals printed by each chosen AR report."""
-    return Close(spark, folder).printed.select("path", "report_type", "level", "label", "amount")
+    return shared_close(spark, folder).printed.select("path", "report_type", "level", "label", "amount")
 
 
 def flatten_balance_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """Leaf accounts of each chosen Balance Sheet with their nearest group."""
-    return Close(spark, folder).bs_accounts.select("path", "row_idx", "account_number", "account_name", "amount", "group_label")
+    return shared_close(spark, folder).bs_accounts.select("path", "row_idx", "account_number", "account_name", "amount", "group_label")
 
 
 def balance_sheet_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """As-of label and date of each chosen Balance Sheet."""
-    return Close(spark, folder).bs_as_of.select("path", "label", "as_of", "matches_folder")
+    return shared_close(spark, folder).bs_as_of.select("path", "label", "as_of", "matches_folder")
 
 
 def gl_account_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Account headers of each chosen General Ledger with opening and cash flag."""
-    return Close(spark, folder).gl_headers.select("path", "account_number", "account_name", "opening", "is_cash", "row_idx")
+    return shared_close(spark, folder).gl_headers.select("path", "account_number", "account_name", "opening", "is_cash", "row_idx")
 
 
 def gl_cash_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Counted transactions inside cash account blocks of each chosen ledger."""
-    return Close(spark, folder).gl_transactions.select("path", "row_idx", "account_number", "txn_type", "txn_date", "name", "amount")
+    return shared_close(spark, folder).gl_transactions.select("path", "row_idx", "account_number", "txn_type", "txn_date", "name", "amount")
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed rows of chosen AR files and Balance Sheets, first rule each."""
-    return Close(spark, folder).quarantine.select("path", "row_idx", "rule", "reason", "raw")
+    return shared_close(spark, folder).quarantine.select("path", "row_idx", "rule", "reason", "raw")
 
 
 # --- cleansing audits ------------------------------------------------------------------------
 
 def clean_money(spark: SparkSession, folder: str) -> DataFrame:
     """Every money cell of the chosen AR exports as an exact decimal or a reject."""
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     cells = quality.money_cells(c.summary_rows, c.detail_rows, c.oi_rows, c.cbd_rows)
     return cells.select("path", "row_idx", "col_idx", "raw", "value", "rejected").dropDuplicates(["path", "row_idx", "col_idx"])
 
 
 def clean_cell_money(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook amount cells as decimals, sheet and ledger rules differing."""
-    return quality.workbook_money_cells(Close(spark, folder).sheet_rows)
+    return quality.workbook_money_cells(shared_close(spark, folder).sheet_rows)
 
 
 def clean_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Date cells of every item row of the chosen item reports."""
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     return quality.date_cells(c.detail_rows, c.oi_rows).dropDuplicates(["path", "row_idx", "col_idx"])
 
 
 def customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Join key of every customer name seen in the chosen AR exports."""
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     return quality.customer_names(c.summary, c.detail, c.open_invoices, c.endings)
 
 
 def split_account_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook account labels split into number and name."""
-    return quality.account_labels(Close(spark, folder).sheet_rows)
+    return quality.account_labels(shared_close(spark, folder).sheet_rows)
 
 
 def cent_precision_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed amounts that are not whole cents, flagged 'money_precision'."""
-    return quality.cent_precision_audit(Close(spark, folder)).select("path", "row_idx", "field", "value", "rule")
+    return quality.cent_precision_audit(shared_close(spark, folder)).select("path", "row_idx", "field", "value", "rule")
 
 
 def assign_direction(spark: SparkSession, folder: str) -> DataFrame:
     """Positive amount and direction of every open item, or the rule it breaks."""
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     items = c.detail.unionByName(c.open_invoices)
     return quality.assign_direction(items, c.txn_rules).select("path", "row_idx", "txn_type", "amount", "direction", "rule")
 
 
 def derive_aging_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Bucket recomputed from dates for each detail item, compared with the report."""
-    return quality.derive_aging_bucket(Close(spark, folder).detail)
+    return quality.derive_aging_bucket(shared_close(spark, folder).detail)
 
 
 def classify_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Role of every account on the chosen Balance Sheets and ledgers."""
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     return quality.classify_accounts(c.bs_accounts, c.gl_headers, c.account_roles)
 
 
 def unmapped_txn_types(spark: SparkSession, folder: str) -> DataFrame:
     """Item types per snapshot without a direction rule (a warning)."""
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     return quality.unmapped_txn_types(c.detail, c.open_invoices, c.txn_rules)
 
 
 def refuse_quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
     """Chosen files refused because a row of theirs is quarantined."""
-    return quality.refuse_quarantined_files(Close(spark, folder).quarantine)
+    return quality.refuse_quarantined_files(shared_close(spark, folder).quarantine)
 
 
 # --- totals ----------------------------------------------------------------------------------
 
 def ar_total_from_items(spark: SparkSession, folder: str) -> DataFrame:
     """AR per snapshot as the sum of signed Aging Detail balances."""
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     return totals.ar_total_from_items(c.chosen, c.detail)
 
 
 def ar_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Aging Detail balances per reported bucket and snapshot."""
-    return totals.ar_by_bucket(Close(spark, folder).detail)
+    return totals.ar_by_bucket(shared_close(spark, folder).detail)
 
 
 def summary_bucket_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Five bucket totals of each Aging Summary, summed over customer rows."""
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     return totals.summary_bucket_totals(c.chosen, c.summary)
 
 
 def balance_detail_total(spark: SparkSession, folder: str) -> DataFrame:
     """Customer Balance Detail total per snapshot (printed, else endings)."""
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     return totals.balance_detail_total(c.chosen, c.printed, c.endings)
 
 
 def cash_ending_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Opening plus counted transactions per cash account of each ledger."""
-    return Close(spark, folder).cash_endings.select("path", "account_number", "opening", "ending", "txn_count")
+    return shared_close(spark, folder).cash_endings.select("path", "account_number", "opening", "ending", "txn_count")
 
 
 def gl_cash_total(spark: SparkSession, folder: str) -> DataFrame:
     """GL cash total per snapshot."""
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     return totals.gl_cash_total(c.chosen, c.cash_endings)
 
 
 def cash_control_total(spark: SparkSession, folder: str) -> DataFrame:
     """Balance Sheet cash total per snapshot, petty and undeposited beside it."""
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     return totals.cash_control_total(c.chosen, c.bs_accounts, c.account_roles)
 
 
 # --- checks ----------------------------------------------------------------------------------
 
 def _ar_check(spark, folder, no):
-    return Close(spark, folder).ar_checks().filter(F.col("check_no") == no)
+    return shared_close(spark, folder).ar_checks().filter(F.col("check_no") == no)
 
 
 def check_ar_keystone(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +238,7 @@ def check_bucket_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_period_items(spark: SparkSession, folder: str) -> DataFrame:
     """Detail items absent from Open Invoices (paid after the as-of date)."""
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     return chk.post_period_items(c.detail, c.open_invoices).select(*SNAP, "customer_key", "num", "open_balance")
 
 
@@ -256,11 +256,11 @@ def check_per_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def ar_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The six AR checks per snapshot, the control and the verdict."""
-    return chk.ar_gate_rows(Close(spark, folder).ar_checks())
+    return chk.ar_gate_rows(shared_close(spark, folder).ar_checks())
 
 
 def _cash_check(spark, folder, no):
-    return Close(spark, folder).cash_checks().filter(F.col("check_no") == no)
+    return shared_close(spark, folder).cash_checks().filter(F.col("check_no") == no)
 
 
 def check_cash_keystone(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +280,7 @@ def check_per_account(spark: SparkSession, folder: str) -> DataFrame:
 
 def cash_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The three cash checks per snapshot, both totals and the verdict."""
-    return Close(spark, folder).cash_checks().select(*SNAP, "check_no", "name", "passed", "delta", "gl_total", "bs_total", "verdict")
+    return shared_close(spark, folder).cash_checks().select(*SNAP, "check_no", "name", "passed", "delta", "gl_total", "bs_total", "verdict")
 
 
 # --- file gates ------------------------------------------------------------------------------
@@ -293,11 +293,11 @@ def ar_files_to_verdict(spark: SparkSession, folder: str) -> DataFrame:
     (see ``unmapped_txn_types``); a snapshot missing its summary, detail or
     open invoices fails all six checks.
     """
-    return chk.ar_gate_rows(Close(spark, folder).ar_checks(missing_fails_all=True))
+    return chk.ar_gate_rows(shared_close(spark, folder).ar_checks(missing_fails_all=True))
 
 
 def cash_files_to_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Whole cash file gate: workbooks to three checks per snapshot."""
-    return Close(spark, folder).cash_checks(missing_fails_all=True).select(
+    return shared_close(spark, folder).cash_checks(missing_fails_all=True).select(
         *SNAP, "check_no", "name", "passed", "delta", "gl_total", "bs_total", "verdict"
     )

@@ -30,7 +30,7 @@ from tieout.operators import canonical as cn
 from tieout.operators import checks as chk
 from tieout.operators import marts
 from tieout.operators.totals import zero
-from tieout.plans.context import Close
+from tieout.plans.context import Close, shared_close
 from tieout.plans.store import Store, new_run_id
 from tieout.session import fresh_folder
 
@@ -40,7 +40,11 @@ NO_RUN = "first-load"
 
 # --- canonical gates -----------------------------------------------------------------------
 
-def canonical_ar_inputs(canon: cn.Canonical, wanted: DataFrame) -> chk.ArInputs:
+def _same(name, df):
+    return df
+
+
+def canonical_ar_inputs(canon: cn.Canonical, wanted: DataFrame, stage=_same) -> chk.ArInputs:
     """Gate inputs rebuilt from stored rows of each snapshot's four batches.
 
     ``wanted`` has tenant_id, as_of_date, report_type, batch_id.  Printed
@@ -60,17 +64,17 @@ def canonical_ar_inputs(canon: cn.Canonical, wanted: DataFrame) -> chk.ArInputs:
     def of(t):
         return wanted.filter(F.col("report_type") == t).select(*SNAP, "batch_id")
 
-    summary = cn.readback_summary(canon, of(AGING_SUMMARY))
+    summary = stage("rb_summary", cn.readback_summary(canon, of(AGING_SUMMARY)))
     control = summary.groupBy(*SNAP).agg(F.first("grand_total").alias("amount"))
     summary = summary.filter(F.col("customer_key").isNotNull())
-    detail = cn.readback_items(canon, of(AGING_DETAIL))
-    oi = cn.readback_items(canon, of(OPEN_INVOICES))
+    detail = stage("rb_detail", cn.readback_items(canon, of(AGING_DETAIL)))
+    oi = stage("rb_open_items", cn.readback_items(canon, of(OPEN_INVOICES)))
 
     def item_sum(items, t):
         sums = items.groupBy(*SNAP).agg(F.sum("open_balance").cast(MONEY).alias("amount"))
         return of(t).select(*SNAP).join(sums, SNAP, "left").select(*SNAP, F.coalesce("amount", zero()).alias("amount"))
 
-    endings = cn.readback_customer_endings(canon, of(CUSTOMER_BALANCE_DETAIL))
+    endings = stage("rb_endings", cn.readback_customer_endings(canon, of(CUSTOMER_BALANCE_DETAIL)))
     cbd_total = endings.groupBy(*SNAP).agg(F.first("batch_total").alias("amount"))
     return chk.ArInputs(
         snapshots=snapshots, summary=summary, detail=detail, open_items=oi, control=control,
@@ -78,15 +82,15 @@ def canonical_ar_inputs(canon: cn.Canonical, wanted: DataFrame) -> chk.ArInputs:
     )
 
 
-def canonical_ar_checks(canon: cn.Canonical, wanted: DataFrame, tolerance=TOLERANCE) -> DataFrame:
-    metrics = chk.ar_metrics(canonical_ar_inputs(canon, wanted), tolerance)
+def canonical_ar_checks(canon: cn.Canonical, wanted: DataFrame, tolerance=TOLERANCE, stage=_same) -> DataFrame:
+    metrics = stage("ar_metrics", chk.ar_metrics(canonical_ar_inputs(canon, stage("ar_wanted", wanted), stage), tolerance))
     return chk.ar_checks(metrics, tolerance, missing_fails_all=True, missing_detail="missing_batch")
 
 
 CASH_KEYS = ["tenant_id", "as_of_date", "gl_batch_id"]
 
 
-def canonical_cash_checks(canon: cn.Canonical, gl_batches: DataFrame, tolerance=TOLERANCE) -> DataFrame:
+def canonical_cash_checks(canon: cn.Canonical, gl_batches: DataFrame, tolerance=TOLERANCE, stage=_same) -> DataFrame:
     """The three cash checks over stored cash account rows of each GL batch.
 
     ``gl_batches`` has tenant_id, as_of_date, gl_batch_id.  The GL side is
@@ -104,7 +108,7 @@ def canonical_cash_checks(canon: cn.Canonical, gl_batches: DataFrame, tolerance=
         bs=rows.filter(F.col("bs_balance").isNotNull()).select(*CASH_KEYS, "account_number", F.col("bs_balance").alias("amount")),
         bs_total=rows.groupBy(*CASH_KEYS).agg(F.sum("bs_balance").cast(MONEY).alias("amount")),
     )
-    metrics = chk.cash_metrics(inputs, tolerance, keys=CASH_KEYS)
+    metrics = stage("cash_metrics", chk.cash_metrics(inputs, tolerance, keys=CASH_KEYS))
     return chk.cash_checks(metrics, tolerance, missing_fails_all=True, keys=CASH_KEYS, missing_detail="missing_cash_batch")
 
 
@@ -226,21 +230,21 @@ class Refresh:
 
 
 def plan_refresh(canon: cn.Canonical, tenants: DataFrame, refreshed_at: dt.datetime, prior_stamps: DataFrame | None,
-                 run_order: int, tolerance=TOLERANCE) -> Refresh:
+                 run_order: int, tolerance=TOLERANCE, stage=_same) -> Refresh:
     """Gate each tenant's current snapshot from canonical rows and plan what to publish.
 
     status 1: no complete AR snapshot (even with cash); 2: the AR gate, or the
     cash gate of an existing cash pair, fails; 0: refreshed.
     """
-    snaps = marts.snapshot_batches(canon)
+    snaps = stage("snapshot_batches", marts.snapshot_batches(canon))
     current = marts.current_batches(snaps)
-    ar = canonical_ar_checks(canon, current, tolerance)
+    ar = canonical_ar_checks(canon, current, tolerance, stage)
     ar_v = ar.groupBy(*SNAP).agg(
         F.min(F.col("verdict").cast("int")).alias("_v"), F.count_if("passed").alias("ar_passed"),
         F.first("control").alias("control"), F.first("computed").alias("computed"),
     )
-    cash_pair = marts.current_cash_batch(canon)
-    cash = canonical_cash_checks(canon, cash_pair.select(*SNAP, "gl_batch_id"), tolerance)
+    cash_pair = stage("current_cash_batch", marts.current_cash_batch(canon))
+    cash = canonical_cash_checks(canon, cash_pair.select(*SNAP, "gl_batch_id"), tolerance, stage)
     cash_v = cash.groupBy(*CASH_KEYS).agg(
         F.min(F.col("verdict").cast("int")).alias("_cv"), F.count_if("passed").alias("cash_passed"),
         F.first("gl_total").alias("gl_total"), F.first("bs_total").alias("bs_total"),
@@ -258,7 +262,7 @@ def plan_refresh(canon: cn.Canonical, tenants: DataFrame, refreshed_at: dt.datet
         .otherwise(F.lit(0))
     )
     outcome = F.element_at(F.array(F.lit("refreshed"), F.lit("skipped"), F.lit("blocked")), status + 1)
-    decisions = d.withColumn("status", status).withColumn("outcome", outcome)
+    decisions = stage("decisions", d.withColumn("status", status).withColumn("outcome", outcome))
 
     passing = decisions.filter(F.col("status") == 0)
     at = F.lit(refreshed_at).cast("timestamp")
@@ -281,7 +285,7 @@ def plan_refresh(canon: cn.Canonical, tenants: DataFrame, refreshed_at: dt.datet
         F.lit(True).alias("gate_passed"), F.col("cash_passed").cast("int").alias("checks_passed"), F.lit(3).alias("checks_total"),
         F.array("gl_batch_id", "bs_batch_id").alias("source_batches"), at.alias("refreshed_at"),
     )
-    stamps = ar_stamps.unionByName(cash_stamps).withColumn("stamp_order", F.lit(run_order).cast("bigint"))
+    stamps = stage("stamps", ar_stamps.unionByName(cash_stamps).withColumn("stamp_order", F.lit(run_order).cast("bigint")))
     every_stamp = stamps if prior_stamps is None else prior_stamps.select(*STAMP_COLUMNS, "stamp_order").unionByName(stamps)
 
     ok = passing.select("tenant_id")
@@ -326,7 +330,7 @@ def run_loads(spark: SparkSession, folder: str, store_root: str, run_id: str | N
     registered and writes nothing new.
     """
     run_id = run_id or new_run_id()
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     store = Store(spark, store_root)
     loaded = plan_loads(c, store.canonical(), run_id)
     _write_canonical(store, loaded.new, run_id, "load")
@@ -337,13 +341,13 @@ def run_refresh(spark: SparkSession, folder: str, store_root: str, refreshed_at:
                 run_id: str | None = None) -> DataFrame:
     """Gate and publish marts from a store; blocked tenants keep their old marts."""
     run_id = run_id or new_run_id()
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     store = Store(spark, store_root)
     canon = store.canonical()
     prior = published_stamps(store)
     order = store.next_seq()
-    plan = plan_refresh(canon, c.tenants, refreshed_at or clock_of(c), prior, order)
-    decisions = c._staged("refresh_decisions", plan.decisions)
+    plan = plan_refresh(canon, c.tenants, refreshed_at or clock_of(c), prior, order, stage=c._staged)
+    decisions = plan.decisions
     for name, df in plan.marts.items():
         store.append(f"marts/{name}", df.withColumn("run_id", F.lit(run_id)))
     store.append("stamps", plan.stamps.withColumn("run_id", F.lit(run_id)))

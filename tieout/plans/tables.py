@@ -17,7 +17,7 @@ from tieout.operators import canonical as cn
 from tieout.operators import marts
 from tieout.operators.totals import zero
 from tieout.plans import files as file_queries
-from tieout.plans.context import Close
+from tieout.plans.context import Close, shared_close
 from tieout.plans.loads import (
     CASH_KEYS,
     canonical_ar_checks,
@@ -35,8 +35,11 @@ SNAP = ["tenant_id", "as_of_date"]
 
 
 def _first_load(spark, folder):
-    c = Close(spark, folder)
-    return c, plan_loads(c)
+    """The load of the folder into an empty store, planned once per folder."""
+    c = shared_close(spark, folder)
+    if not hasattr(c, "_first_load"):
+        c._first_load = plan_loads(c)
+    return c, c._first_load
 
 
 def _batches_of(canon, types):
@@ -113,7 +116,7 @@ def load_cash_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a load would write that break a canonical table contract."""
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     ar = cn.ar_constraint_violations(c).select(*SNAP, "report_type", "path", F.col("row_idx").cast("string").alias("row_key"), "table_name", "constraint")
     cash = cn.cash_constraint_violations(c).select(*SNAP, "report_type", "path", F.col("account_number").alias("row_key"), "table_name", "constraint")
     return ar.unionByName(cash)
@@ -184,14 +187,14 @@ def canonical_ar_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The six AR checks over stored rows of every complete loaded snapshot."""
     _, ld = _first_load(spark, folder)
     wanted = marts.snapshot_batches(ld.canon_ar)
-    return canonical_ar_checks(ld.canon_ar, wanted).select(*SNAP, "check_no", "name", "passed", "skipped", "delta", "control", "verdict")
+    return canonical_ar_checks(ld.canon_ar, wanted, stage=ld.c._staged).select(*SNAP, "check_no", "name", "passed", "skipped", "delta", "control", "verdict")
 
 
 def canonical_cash_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The three cash checks over stored cash accounts of every loaded ledger."""
     _, ld = _first_load(spark, folder)
     gl = ld.canon_cash.batches.filter(F.col("report_type") == GENERAL_LEDGER).select(*SNAP, F.col("batch_id").alias("gl_batch_id"))
-    return canonical_cash_checks(ld.canon_cash, gl).select(*CASH_KEYS, "check_no", "name", "passed", "delta", "verdict")
+    return canonical_cash_checks(ld.canon_cash, gl, stage=ld.c._staged).select(*CASH_KEYS, "check_no", "name", "passed", "delta", "verdict")
 
 
 # --- snapshot choice and marts -------------------------------------------------------------------
@@ -250,8 +253,11 @@ def cash_by_account(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _refresh(spark, folder):
+    """The gated publish after a first load, planned once per folder."""
     c, ld = _first_load(spark, folder)
-    return plan_refresh(ld.canon, c.tenants, clock_of(c), None, 1)
+    if not hasattr(c, "_first_refresh"):
+        c._first_refresh = plan_refresh(ld.canon, c.tenants, clock_of(c), None, 1, stage=c._staged)
+    return c._first_refresh
 
 
 def ar_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,7 +325,7 @@ def month_close_run(spark: SparkSession, folder: str, store_root: str | None = N
     files loaded, and the publish outcome.
     """
     store_root = store_root or fresh_folder(spark, "store")
-    c = Close(spark, folder)
+    c = shared_close(spark, folder)
     ar_files = file_queries.ar_files_to_verdict(spark, folder)
     cash_files = file_queries.cash_files_to_verdict(spark, folder)
     loaded = run_loads(spark, folder, store_root)
