@@ -1,19 +1,14 @@
 import os
-import tempfile
-
 import pytest
 
-from tieout.session import local_session
+from tieout.session import local_session, shared_root
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4, app="tieout-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="tieout-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    shared_root(session)
     yield session
 
 

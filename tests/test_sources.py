@@ -44,6 +44,22 @@ def test_csv_grid_line_ends_and_blank_records(spark):
     assert grid(spark, "") == []
 
 
+def test_csv_grid_keeps_trailing_blank_records(spark):
+    assert grid(spark, "a\n\n") == [(0, ["a"]), (1, [""])]
+    assert grid(spark, "a\r\n\r\n\r\n") == [(0, ["a"]), (1, [""]), (2, [""])]
+    assert grid(spark, "a\r") == [(0, ["a"])]
+
+
+def test_csv_grid_matches_standard_reader_on_many_endings(spark):
+    import csv
+    import io
+
+    texts = ["x,y\n\n", "x\r\n\r\n", "\n", "\n\n", "a,,b\r", '"q,1",2\n\n\n', "t\n \n"]
+    for text in texts:
+        expected = [(i, rec if rec else [""]) for i, rec in enumerate(csv.reader(io.StringIO(text, newline="")))]
+        assert grid(spark, text) == expected, text
+
+
 def test_csv_grid_quoted_line_break_matches_standard_reader(spark):
     text = 'x,"two\nlines",y\nnext,row\n'
     assert grid(spark, text) == [(0, ["x", "two\nlines", "y"]), (1, ["next", "row"])]

@@ -29,13 +29,15 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir``.  Only when the setting is absent
-    (a local session, a test) is a fresh private folder chosen and set.
+    (a local session, a test) is a fresh private folder chosen; it becomes the
+    context's checkpoint folder and is remembered under ``tieout.shared.root``
+    because the static setting cannot change once the session runs.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("tieout.shared.root", None)
     if not root:
         root = tempfile.mkdtemp(prefix="tieout-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("tieout.shared.root", root)
     return root.rstrip("/")
 
 

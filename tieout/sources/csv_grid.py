@@ -39,7 +39,9 @@ GRID_SCHEMA = T.StructType(
 
 
 def _lines(text: Column) -> Column:
-    without_final_break = F.regexp_replace(text, rf"(?:{_LINE_BREAK})$", "")
+    # ``\z`` is the very end of the text; ``$`` would also match before a
+    # final line break and so swallow the blank record "a\n\n" ends with.
+    without_final_break = F.regexp_replace(text, rf"(?:{_LINE_BREAK})\z", "")
     return F.when(text != "", F.split(without_final_break, _LINE_BREAK))
 
 
