@@ -79,6 +79,11 @@ class Canonical:
         return Canonical(**{f.name: getattr(self, f.name).unionByName(getattr(other, f.name)) for f in fields(self)})
 
 
+# Tables each half of a load writes new rows to.
+AR_TABLES = ["batches", "customers", "aging_snapshots", "ar_ledger", "invoices"]
+CASH_TABLES = ["batches", "gl_accounts", "cash_accounts", "cash_snapshots"]
+
+
 def batch_id(tenant: F.Column, sha256: F.Column) -> F.Column:
     """Stable batch key: the same tenant and bytes give the same id in every run."""
     return F.sha2(F.concat_ws("|", tenant, sha256), 256)

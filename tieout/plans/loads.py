@@ -125,23 +125,28 @@ class Loaded:
         self.store = store or cn.Canonical.empty(c.spark)
         self.run_id = run_id
 
-    def _stage_rows(self, prefix: str, planned):
-        """Stage outcomes and new rows once, so every reader sees the same small tables."""
+    def _stage_rows(self, prefix: str, planned, built: list[str]):
+        """Stage the new rows of the tables this half builds, once.
+
+        Outcomes are cheap projections of the staged file decisions and the
+        other half's tables are empty, so neither is written again.
+        """
         files, snaps, new = planned
-        st = self.c._staged
         tables = {}
         for f in fields(new):
             df = getattr(new, f.name)
-            tables[f.name] = st(f"{prefix}_{f.name}", df)
-        return st(f"{prefix}_files", files), st(f"{prefix}_snapshots", snaps), cn.Canonical(**tables)
+            tables[f.name] = self.c._staged(f"{prefix}_{f.name}", df) if f.name in built else df
+        return files, snaps, cn.Canonical(**tables)
 
     @cached_property
     def _ar(self):
-        return self._stage_rows("ar", cn.plan_ar_load(self.c, self.store, self.run_id, stage=self.c._staged))
+        planned = cn.plan_ar_load(self.c, self.store, self.run_id, stage=self.c._staged)
+        return self._stage_rows("ar", planned, cn.AR_TABLES)
 
     @cached_property
     def _cash(self):
-        return self._stage_rows("cash", cn.plan_cash_load(self.c, self.store, self.run_id, stage=self.c._staged))
+        planned = cn.plan_cash_load(self.c, self.store, self.run_id, stage=self.c._staged)
+        return self._stage_rows("cash", planned, cn.CASH_TABLES)
 
     @property
     def ar_files(self) -> DataFrame:
