@@ -27,8 +27,13 @@ class Landing:
         return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
     def files(self) -> DataFrame:
-        """Every landed file, content included."""
-        return self.table("report_files")
+        """Every landed file, content included.
+
+        Arrival times are session-zone timestamps, whatever zone the writer
+        of the table recorded (a zone-less Parquet timestamp reads as wall
+        clock time in the session zone).
+        """
+        return self.table("report_files").withColumn("received_at", F.col("received_at").cast("timestamp"))
 
     def file_meta(self) -> DataFrame:
         """Every landed file without its bytes (the scan reads no content)."""

@@ -21,7 +21,9 @@ INTAKE_COLUMNS = ["tenant_id", "sha256", "first_path", "first_received_at", "cop
 
 def intake_updates(arrivals: DataFrame) -> DataFrame:
     """Per (tenant, content): earliest arrival and copy count (a streaming aggregation)."""
-    hashed = arrivals.select("tenant_id", "path", "received_at", F.sha2(F.col("content"), 256).alias("sha256"))
+    hashed = arrivals.select(
+        "tenant_id", "path", F.col("received_at").cast("timestamp").alias("received_at"), F.sha2(F.col("content"), 256).alias("sha256")
+    )
     return hashed.groupBy("tenant_id", "sha256").agg(
         F.min(F.struct("received_at", "path")).alias("first"),
         F.count(F.lit(1)).alias("copies"),
