@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tieout.config import AGING_SUMMARY, AR_TYPES, BUCKETS, MART_BUCKET_COLUMNS, MONEY, TOP_OVERDUE_SIZE, TOTAL_BUCKET
 from tieout.operators.canonical import Canonical
+from tieout.operators.ranking import rank_within
 from tieout.operators.totals import zero
 
 SNAP = ["tenant_id", "as_of_date"]
@@ -51,22 +52,22 @@ def ar_aging_by_customer(canon: Canonical, current: DataFrame) -> DataFrame:
     per = _summary_buckets(canon, current)
     named = per.join(canon.customers.select("tenant_id", "customer_key", "customer_id", "raw_name"), ["tenant_id", "customer_key"], "left")
     overdue = (F.col("bucket_31_60") + F.col("bucket_61_90") + F.col("bucket_over_90")).cast(MONEY)
-    w = Window.partitionBy("tenant_id").orderBy(F.col("overdue_31_plus").desc(), F.col("normalized_name").asc())
-    return (
-        named.withColumn("overdue_31_plus", overdue)
-        .withColumnRenamed("customer_key", "normalized_name")
-        .withColumn("overdue_rank", F.row_number().over(w))
-        .select(*SNAP, "customer_id", "raw_name", "normalized_name", *MART_BUCKET_COLUMNS, "total", "overdue_31_plus", "overdue_rank")
-    )
+    with_overdue = named.withColumn("overdue_31_plus", overdue).withColumnRenamed("customer_key", "normalized_name")
+    # One tenant may hold a large share of all customers, so the rank is not a
+    # plain per-tenant window.
+    ranked = rank_within(with_overdue, ["tenant_id"], [F.col("overdue_31_plus").desc(), F.col("normalized_name").asc()], "overdue_rank")
+    return ranked.select(*SNAP, "customer_id", "raw_name", "normalized_name", *MART_BUCKET_COLUMNS, "total", "overdue_31_plus", "overdue_rank")
 
 
 def top_overdue(aging: DataFrame, size: int = TOP_OVERDUE_SIZE) -> DataFrame:
-    """The most overdue customers per tenant (overdue > 0), re-ranked, top ``size``."""
-    w = Window.partitionBy("tenant_id").orderBy(F.col("overdue_31_plus").desc(), F.col("normalized_name").asc())
+    """The most overdue customers per tenant (overdue > 0), top ``size``.
+
+    The aging rank orders by overdue amount first, so every customer with a
+    positive overdue amount ranks ahead of every other: the rank among them is
+    the aging rank itself, and no second ranking is needed.
+    """
     return (
-        aging.filter(F.col("overdue_31_plus") > 0)
-        .withColumn("overdue_rank", F.row_number().over(w))
-        .filter(F.col("overdue_rank") <= size)
+        aging.filter((F.col("overdue_31_plus") > 0) & (F.col("overdue_rank") <= size))
         .select(*SNAP, "customer_id", "raw_name", "normalized_name", "bucket_31_60", "bucket_61_90", "bucket_over_90", "total", "overdue_31_plus", "overdue_rank")
     )
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+
+from tieout.operators.ranking import rank_within
 
 
 def with_sha256(files: DataFrame) -> DataFrame:
@@ -12,43 +13,6 @@ def with_sha256(files: DataFrame) -> DataFrame:
     return files.withColumn("sha256", F.sha2(F.col("content"), 256))
 
 
-def rank_within(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
-    """Add a 1-based rank of each row within its key group, by ``order``.
-
-    A plain window would send a whole group to one task, and one group of
-    copies may hold a large share of all rows.  Instead rows are range
-    partitioned on the full sort key (so a hot group is split over many
-    tasks), ranked locally within (task, group), and shifted by the number of
-    rows the group holds in earlier tasks.  Only one small row per task and
-    group travels for the offsets.
-    """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    local = (
-        df.repartitionByRange(parts, *keys, *order)
-        .withColumn("_task", F.spark_partition_id())
-        .withColumn(
-            "_local",
-            F.row_number().over(Window.partitionBy("_task", *keys).orderBy(*order)),
-        )
-    )
-    counts = local.groupBy("_task", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    return (
-        local.join(offsets, on=["_task", *keys], how="inner")
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-        .drop("_task", "_local", "_offset")
-    )
-
-
 def fingerprint_files(files: DataFrame) -> DataFrame:
     """SHA-256 of every file and its rank among copies with the same bytes.
 
