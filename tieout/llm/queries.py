@@ -8,14 +8,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm import bpe, language_id, mixing, toxicity
+from tieout.llm import bpe, cover_tree, hnsw, language_id, minhash, mixing, toxicity
 from tieout.llm.staging import bucket_of
+from tieout.llm.vectors import is_finite
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def vector_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings with equal labels."""
+    return hnsw.link_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents."""
+    return minhash.group_documents(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings with the largest integer inner product for one in a hundred of them."""
+    whole = _table(spark, folder, "embeddings").filter(is_finite(F.col("embedding")))
+    scaled = whole.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("embedding"))
+    return cover_tree.search_top_k(scaled, scaled.filter("vec_id % 100 = 0"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out from learning."""
     held_out = bucket_of("doc_id", 5) == 0

@@ -40,3 +40,38 @@ def labelled_sample(docs: DataFrame, label: str, rows: int, chars: int, key: str
 def bucket_of(key: str, parts: int) -> Column:
     """crc32 of the key written as text, modulo ``parts``: splits rows into fixed folds."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
+
+
+def whole_groups(batches, keys: list[str]):
+    """Regroup Arrow batches sorted by ``keys``: yields tables and the row bounds of their groups.
+
+    No group is split over two tables.  For use in ``mapInArrow`` after a repartition and a
+    sort by the keys, where groups are too many for one Python call each.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    held: list[pa.RecordBatch] = []
+
+    def cut(table: pa.Table) -> np.ndarray:
+        new = np.zeros(table.num_rows, bool)
+        for key in keys:
+            values = table.column(key).to_numpy()
+            new[1:] |= values[1:] != values[:-1]
+        return np.concatenate([[0], np.flatnonzero(new), [table.num_rows]])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        same = held and all(held[0].column(k)[0].as_py() == batch.column(k)[batch.num_rows - 1].as_py() for k in keys)
+        held.append(batch)
+        if same:
+            continue  # still within one group
+        table = pa.Table.from_batches(held)
+        bounds = cut(table)
+        if len(bounds) > 2:
+            yield table.slice(0, bounds[-2]), bounds[:-1]
+            held = table.slice(bounds[-2]).combine_chunks().to_batches()
+    if held:
+        table = pa.Table.from_batches(held)
+        yield table, cut(table)
