@@ -23,9 +23,9 @@ import os
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tieout.llm.arrays import slices
+from tieout.llm.staging import schema_with
 
 # The split pattern that belongs to the byte-level vocabulary.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -218,7 +218,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
                 ids = [automaton.encode(text or "") for text in batch.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], names=[*batch.schema.names, "ids"])
 
-    return base.mapInArrow(run, base.limit(0).select("*", F.array().cast("array<int>").alias("ids")).schema)
+    return base.mapInArrow(run, schema_with(base, "ids array<int>"))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -235,4 +235,4 @@ def decode_ids(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
             texts = [automaton.decode(ids or []) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
-    return base.mapInArrow(run, base.limit(0).select("*", F.lit("").alias("decoded")).schema)
+    return base.mapInArrow(run, schema_with(base, "decoded string"))

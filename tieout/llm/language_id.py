@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import slices, texts_of
-from tieout.llm.staging import labelled_sample
+from tieout.llm.staging import labelled_sample, schema_with
 
 UNDETERMINED = "und"
 _PIECE = 512
@@ -162,8 +162,7 @@ def identify_languages(
                 names = pa.array(model.languages, pa.string()).take(pa.array(best))
                 yield pa.RecordBatch.from_arrays([*batch.columns, names, pa.array(score)], names=[*batch.schema.names, "lang_pred", "score"])
 
-    schema = base.limit(0).select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    scored = base.mapInArrow(predict, schema)
+    scored = base.mapInArrow(predict, schema_with(base, "lang_pred string, score double"))
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return scored.withColumns(
         {

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm import bpe, cover_tree, hnsw, language_id, minhash, mixing, toxicity
+from tieout.llm import bpe, cover_tree, hnsw, language_id, minhash, mixing, substrings, suffix_arrays, toxicity
 from tieout.llm.staging import bucket_of
 from tieout.llm.vectors import is_finite
 
@@ -48,6 +48,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "passes")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without word passages that occur more than once."""
+    return substrings.passage_digests(_table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document; a quarter of the labels is held out from learning."""
     held_out = bucket_of("doc_id", 4) == 2
@@ -65,3 +70,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte strings that an earlier one has."""
+    return suffix_arrays.string_digests(_table(spark, folder, "documents"))

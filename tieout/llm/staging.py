@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tieout.session import fresh_folder
 
 
+def schema_with(df: DataFrame, added: str) -> StructType:
+    """The schema of ``df`` and further nullable columns, written as in DDL."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared one and read it back.
 

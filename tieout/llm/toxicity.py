@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import slices
-from tieout.llm.staging import labelled_sample
+from tieout.llm.staging import labelled_sample, schema_with
 
 WORD = re.compile(r"[^\W\d_]+")
 _OPENING, _CLOSING = "\"“”«„", "\"“”»"
@@ -217,5 +217,5 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
                 scores = [worst_match(text or "", reader, weights) for text in batch.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, "score"])
 
-    scored = base.mapInArrow(run, base.limit(0).select("*", F.lit(0.0).alias("score")).schema)
+    scored = base.mapInArrow(run, schema_with(base, "score double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
