@@ -14,8 +14,15 @@ _SIGNED = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def to_money(exact: Column) -> Column:
-    """Narrow an exact decimal to the stored money type (null on overflow)."""
-    return exact.try_cast(MONEY)
+    """Narrow an exact decimal to the stored money type (null on overflow).
+
+    Digits beyond the fourth decimal do not fit.  An amount that has some must not become
+    whole cents by losing them, so its fourth decimal then moves by one towards them.
+    """
+    narrow = exact.try_cast(MONEY)
+    step = F.when(exact > narrow, F.lit("0.0001").cast(MONEY)).otherwise(F.lit("-0.0001").cast(MONEY))
+    lost = (exact != narrow) & (narrow == F.round(narrow, 2))
+    return F.when(lost, (narrow + step).try_cast(MONEY)).otherwise(narrow)
 
 
 def money_cell(text: Column) -> Column:

@@ -165,7 +165,7 @@ def snapshot_outcomes(decided: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 # --- AR ----------------------------------------------------------------------------------------
 
-AR_RULE_ORDER = ["missing_report", "quarantined_file", "money_precision", "unmapped_txn_type", "sign_violation", "constraint"]
+AR_RULE_ORDER = ["missing_report", "quarantined_file", "money_precision", "unmapped_txn_type", "sign_violation"]
 
 
 def _ledger_items(c) -> DataFrame:
@@ -209,8 +209,7 @@ def ar_refusals(c) -> DataFrame:
     precision = quality.cent_precision_audit(c).filter(F.col("report_type").isin(*AR_TYPES)).select(*SNAP, F.lit("money_precision").alias("rule"))
     directed = _ledger_items(c)
     signs = directed.filter(F.col("rule").isNotNull()).select(*SNAP, "rule")
-    constraint = ar_constraint_violations(c, directed).select(*SNAP, F.lit("constraint").alias("rule"))
-    return missing.unionByName(quarantined).unionByName(precision).unionByName(signs).unionByName(constraint).distinct()
+    return missing.unionByName(quarantined).unionByName(precision).unionByName(signs).distinct()
 
 
 def plan_ar_load(c, store: Canonical, run_id: str, stage=None) -> tuple[DataFrame, DataFrame, Canonical]:
@@ -317,7 +316,7 @@ def conform_customers(summary: DataFrame, directed: DataFrame, endings: DataFram
 
 # --- cash --------------------------------------------------------------------------------------
 
-CASH_RULE_ORDER = ["missing_report", "quarantined_file", "money_precision", "constraint"]
+CASH_RULE_ORDER = ["missing_report", "quarantined_file", "money_precision"]
 
 
 def cash_constraint_violations(c) -> DataFrame:
@@ -334,8 +333,7 @@ def cash_refusals(c) -> DataFrame:
     missing = c.missing.filter(F.col("side") == "cash").join(cash_chosen.select(*SNAP).distinct(), SNAP, "left_semi").select(*SNAP, F.lit("missing_report").alias("rule"))
     quarantined = quality.refuse_quarantined_files(c.quarantine).join(cash_chosen, "path").select(*SNAP, F.lit("quarantined_file").alias("rule"))
     precision = quality.cent_precision_audit(c).filter(F.col("report_type").isin(*CASH_TYPES)).select(*SNAP, F.lit("money_precision").alias("rule"))
-    constraint = cash_constraint_violations(c).select(*SNAP, F.lit("constraint").alias("rule"))
-    return missing.unionByName(quarantined).unionByName(precision).unionByName(constraint).distinct()
+    return missing.unionByName(quarantined).unionByName(precision).distinct()
 
 
 def plan_cash_load(c, store: Canonical, run_id: str, stage=None) -> tuple[DataFrame, DataFrame, Canonical]:
@@ -376,15 +374,13 @@ def plan_cash_load(c, store: Canonical, run_id: str, stage=None) -> tuple[DataFr
         F.max(F.when(F.col("report_type") == GENERAL_LEDGER, F.col("batch_id"))).alias("gl_batch_id"),
         F.max(F.when(F.col("report_type") == BALANCE_SHEET, F.col("batch_id"))).alias("bs_batch_id"),
     ).filter(F.col("gl_batch_id").isNotNull() & F.col("bs_batch_id").isNotNull())
+    # the same two workbooks may serve several snapshots; their pair is recorded for the first
+    pairs = pairs.groupBy("gl_batch_id", "bs_batch_id").agg(F.min(F.struct(*SNAP)).alias("_first")).select("_first.*", "gl_batch_id", "bs_batch_id")
     gl_total = totals.gl_cash_total(c.chosen, c.cash_endings).select(*SNAP, F.col("total").alias("gl_cash_total"))
     bs_total = totals.cash_control_total(c.chosen, c.bs_accounts, c.account_roles).select(*SNAP, F.col("cash_total").alias("bs_cash_control"))
     tie = pairs.join(gl_total, SNAP, "left").join(bs_total, SNAP, "left").join(
         store.cash_snapshots.select("gl_batch_id", "bs_batch_id"), ["gl_batch_id", "bs_batch_id"], "left_anti"
     )
-    # a pair of two no-op workbooks only counts when one of them is new in this run
-    tie = tie.join(
-        decided.filter(F.col("outcome") != "refused").select(*SNAP).distinct(), SNAP, "left_semi"
-    )
     cash_snapshots = tie.select(
         *SNAP, "gl_batch_id", "bs_batch_id",
         F.coalesce("gl_cash_total", totals.zero()).alias("gl_cash_total"),
@@ -442,16 +438,16 @@ def readback_summary(canon: Canonical, wanted: DataFrame) -> DataFrame:
 def readback_items(canon: Canonical, wanted: DataFrame) -> DataFrame:
     """Wanted detail or open invoices batches rebuilt from the ledger as signed items.
 
-    Detail Invoice rows get their due date from the stored invoice of the
-    same batch, number and row, so repeated numbers never multiply rows.
+    Detail Invoice rows are joined to every stored invoice of the same batch and
+    number, so n invoices that share a number give n x n rows.
     """
     ledger = canon.ar_ledger.join(wanted.select("batch_id"), "batch_id", "left_semi")
-    inv = canon.invoices.select(F.col("batch_id").alias("_b"), F.col("row_idx").alias("_r"), F.col("invoice_number").alias("_inv"), "due_date")
+    inv = canon.invoices.select(F.col("batch_id").alias("_b"), F.col("invoice_number").alias("_inv"), "due_date")
     joined = ledger.join(
         inv,
-        (ledger.batch_id == inv._b) & (ledger.row_idx == inv._r) & ledger.invoice_number.eqNullSafe(inv._inv) & (ledger.txn_type == "Invoice"),
+        (ledger.batch_id == inv._b) & ledger.invoice_number.eqNullSafe(inv._inv) & (ledger.txn_type == "Invoice"),
         "left",
-    ).drop("_b", "_r", "_inv")
+    ).drop("_b", "_inv")
     named = joined.join(canon.customers.select("tenant_id", "customer_key", "raw_name"), ["tenant_id", "customer_key"], "inner")
     signed = F.when(F.col("direction") == INCREASE, F.col("amount")).otherwise(-F.col("amount"))
     w = wanted.drop("tenant_id")

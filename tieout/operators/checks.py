@@ -68,6 +68,17 @@ def post_period_items(detail: DataFrame, open_items: DataFrame) -> DataFrame:
     return reduced.join(open_keys, keys, "left_anti")
 
 
+def untied_customers(summary: DataFrame, detail: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """Aging Summary rows whose total and Aging Detail items do not tie, with both amounts."""
+    items = detail.groupBy(*SNAP, "customer_key").agg(_sum("open_balance").alias("detail_total"))
+    both = summary.select(*SNAP, "row_idx", "customer_raw", "customer_key", F.col("total").alias("summary_total")).join(items, [*SNAP, "customer_key"], "left")
+    both = both.withColumn("detail_total", F.coalesce("detail_total", zero()))
+    return both.filter(~_ties(F.col("summary_total"), F.col("detail_total"), tolerance)).select(
+        *SNAP, "row_idx", "customer_raw", "customer_key", "summary_total", "detail_total",
+        (F.col("summary_total") - F.col("detail_total")).cast("decimal(19,4)").alias("difference"),
+    )
+
+
 def ar_metrics(inp: ArInputs, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """One row per snapshot with every figure the six AR checks need."""
     detail_sum = inp.detail.groupBy(*SNAP).agg(_sum("open_balance").alias("computed"))

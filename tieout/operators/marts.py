@@ -47,27 +47,30 @@ def _summary_buckets(canon: Canonical, batches: DataFrame) -> DataFrame:
     return rows.groupBy(*SNAP, "batch_id", "customer_key").agg(*sums, total)
 
 
-def ar_aging_by_customer(canon: Canonical, current: DataFrame) -> DataFrame:
-    """Aging per customer of each tenant's current snapshot, with overdue rank."""
+def customer_aging(canon: Canonical, current: DataFrame) -> DataFrame:
+    """Aging per customer of each tenant's current snapshot."""
     per = _summary_buckets(canon, current)
     named = per.join(canon.customers.select("tenant_id", "customer_key", "customer_id", "raw_name"), ["tenant_id", "customer_key"], "left")
     overdue = (F.col("bucket_31_60") + F.col("bucket_61_90") + F.col("bucket_over_90")).cast(MONEY)
-    with_overdue = named.withColumn("overdue_31_plus", overdue).withColumnRenamed("customer_key", "normalized_name")
-    # One tenant may hold a large share of all customers, so the rank is not a
-    # plain per-tenant window.
-    ranked = rank_within(with_overdue, ["tenant_id"], [F.col("overdue_31_plus").desc(), F.col("normalized_name").asc()], "overdue_rank")
-    return ranked.select(*SNAP, "customer_id", "raw_name", "normalized_name", *MART_BUCKET_COLUMNS, "total", "overdue_31_plus", "overdue_rank")
+    return named.select(*SNAP, "customer_id", "raw_name", F.col("customer_key").alias("normalized_name"), *MART_BUCKET_COLUMNS, "total", overdue.alias("overdue_31_plus"))
+
+
+def ar_aging_by_customer(aging: DataFrame) -> DataFrame:
+    """Number each tenant's customers by overdue amount; one tenant may hold most of them."""
+    return rank_within(aging, ["tenant_id"], [F.col("overdue_31_plus").desc(), F.col("normalized_name").asc()], "overdue_rank")
 
 
 def top_overdue(aging: DataFrame, size: int = TOP_OVERDUE_SIZE) -> DataFrame:
     """The most overdue customers per tenant (overdue > 0), top ``size``.
 
-    The aging rank orders by overdue amount first, so every customer with a
-    positive overdue amount ranks ahead of every other: the rank among them is
-    the aging rank itself, and no second ranking is needed.
+    A row number with an upper bound is cut down on each task before the shuffle,
+    so a tenant with very many customers sends only a few.
     """
+    order = Window.partitionBy("tenant_id").orderBy(F.col("overdue_31_plus").desc(), F.col("normalized_name"))
     return (
-        aging.filter((F.col("overdue_31_plus") > 0) & (F.col("overdue_rank") <= size))
+        aging.filter(F.col("overdue_31_plus") > 0)
+        .withColumn("overdue_rank", F.row_number().over(order))
+        .filter(F.col("overdue_rank") <= size)
         .select(*SNAP, "customer_id", "raw_name", "normalized_name", "bucket_31_60", "bucket_61_90", "bucket_over_90", "total", "overdue_31_plus", "overdue_rank")
     )
 

@@ -221,3 +221,16 @@ def refuse_quarantined_files(quarantine: DataFrame) -> DataFrame:
         "path", F.lit("quarantined_file").alias("rule"), "quarantined",
         F.col("first.row_idx").alias("first_row_idx"), F.col("first.rule").alias("first_rule"),
     )
+
+
+def quarantine_by_rule(quarantine: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Quarantined rows counted per tenant, report type and rule, with the snapshots they are in."""
+    keys = ["tenant_id", "report_type"]
+    sent = chosen.groupBy(*keys).agg(F.countDistinct("as_of_date").alias("sent_snapshots"))
+    bad = quarantine.groupBy(*keys, "rule").agg(
+        F.count(F.lit(1)).alias("bad_rows"),
+        F.countDistinct("as_of_date").alias("snapshots"),
+        F.min("as_of_date").alias("first_as_of_date"),
+        F.max("as_of_date").alias("last_as_of_date"),
+    )
+    return bad.join(sent, keys).select(*keys, "rule", "bad_rows", "snapshots", "sent_snapshots", "first_as_of_date", "last_as_of_date")

@@ -92,7 +92,7 @@ def classify_aging_detail(grid: DataFrame) -> DataFrame:
         clean_date(F.col("due_text")).alias("due_date"),
         cell(cells, c["aging"]).alias("aging_days"),
         F.col("bal.value").alias("open_balance"),
-        F.when(F.col("kind") == "subtotal", F.substring(F.col("c0"), 7, 1 << 20)).alias("total_label"),
+        F.when(F.col("kind") == "subtotal", F.substr(F.col("c0"), F.lit(7))).alias("total_label"),
         F.col("bal.blank").alias("amount_blank"),
         F.when(F.col("kind").isin("subtotal", "grand", "item"), F.lit(c["balance"])).alias("money_col"),
         F.when(F.col("kind").isin("subtotal", "grand", "item"), cell(cells, c["balance"])).alias("money_raw"),
@@ -143,7 +143,7 @@ def classify_open_invoices(grid: DataFrame) -> DataFrame:
         clean_date(F.col("due_text")).alias("due_date"),
         cell(cells, c["aging"]).alias("aging_days"),
         F.col("bal.value").alias("open_balance"),
-        F.when(F.col("kind") == "subtotal", customer_key(F.substring(F.col("name"), 7, 1 << 20))).alias("total_label"),
+        F.when(F.col("kind") == "subtotal", customer_key(F.substr(F.col("name"), F.lit(7)))).alias("total_label"),
         F.col("bal.blank").alias("amount_blank"),
         F.when(F.col("kind").isin("subtotal", "grand", "item"), F.lit(c["balance"])).alias("money_col"),
         F.when(F.col("kind").isin("subtotal", "grand", "item"), cell(cells, c["balance"])).alias("money_raw"),
@@ -173,7 +173,7 @@ def classify_customer_balance_detail(grid: DataFrame) -> DataFrame:
         .when(typ != "", F.lit("txn"))
         .otherwise(F.lit("other"))
     )
-    label = F.substring(name, 7, 1 << 20)
+    label = F.substr(name, F.lit(7))
     return _of_type(grid, CUSTOMER_BALANCE_DETAIL).select(
         *FILE_KEYS, "row_idx", "cells", kind.alias("kind"),
         F.when(kind == "subtotal", label).alias("customer_raw"),

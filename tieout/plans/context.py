@@ -81,7 +81,7 @@ class Close:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)  # no file is written for an empty layer
 
     # --- inputs -------------------------------------------------------------------------
     @cached_property
@@ -142,7 +142,7 @@ class Close:
     @cached_property
     def sheet_rows(self) -> DataFrame:
         books = self.chosen_files.filter(F.col("report_type").isin(*CASH_TYPES))
-        rows = xlsx_sheet_rows(books)
+        rows = xlsx_sheet_rows(books.dropDuplicates(["path"]))
         return self._staged("sheet_rows", rows.join(books.select("path", *KEEP), on="path", how="inner"), partition_by="report_type")
 
     # --- CSV reports --------------------------------------------------------------------

@@ -254,6 +254,18 @@ def check_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     return _ar_check(spark, folder, 6).select(*SNAP, "mismatches", "passed")
 
 
+def untied_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers that make the per-customer check fail, with both amounts."""
+    c = shared_close(spark, folder)
+    return chk.untied_customers(c.summary, c.detail)
+
+
+def quarantine_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed rows per tenant, report type and rule: which exports keep arriving broken."""
+    c = shared_close(spark, folder)
+    return quality.quarantine_by_rule(c.quarantine, c.chosen)
+
+
 def ar_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The six AR checks per snapshot, the control and the verdict."""
     return chk.ar_gate_rows(shared_close(spark, folder).ar_checks())

@@ -294,10 +294,10 @@ def plan_refresh(canon: cn.Canonical, tenants: DataFrame, refreshed_at: dt.datet
     every_stamp = stamps if prior_stamps is None else prior_stamps.select(*STAMP_COLUMNS, "stamp_order").unionByName(stamps)
 
     ok = passing.select("tenant_id")
-    aging = marts.ar_aging_by_customer(canon, current)
+    aging = marts.customer_aging(canon, current)
     cur_cash = cash_pair.join(ok, "tenant_id", "left_semi")
     published = {
-        "ar_aging_by_customer": aging.join(ok, "tenant_id", "left_semi"),
+        "ar_aging_by_customer": marts.ar_aging_by_customer(aging.join(ok, "tenant_id", "left_semi")),
         "top_overdue": marts.top_overdue(aging).join(ok, "tenant_id", "left_semi"),
         "ar_summary": marts.ar_summary(canon, current, every_stamp).join(ok, "tenant_id", "left_semi"),
         "credits_unapplied": marts.credits_unapplied(aging).join(ok, "tenant_id", "left_semi"),

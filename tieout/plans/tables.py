@@ -213,13 +213,13 @@ def current_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def _aging(ld):
     canon = ld.canon_ar
-    return marts.ar_aging_by_customer(canon, marts.current_batches(marts.snapshot_batches(canon)))
+    return marts.customer_aging(canon, marts.current_batches(marts.snapshot_batches(canon)))
 
 
 def ar_aging_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Aging per customer of each tenant's current snapshot, with overdue rank."""
     _, ld = _first_load(spark, folder)
-    return _aging(ld)
+    return marts.ar_aging_by_customer(_aging(ld))
 
 
 def top_overdue(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,8 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("tieout.shared.root", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tieout-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("tieout.shared.root", root)

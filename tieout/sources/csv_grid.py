@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LINE_BREAK = r"\r\n|\n|\r"
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive, so that long quoted values need no recursion.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 # A physical line that is a whole record: fields that are quoted or quote-free.
 _WHOLE_RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
 # With a comma put in front, every field is one match of this pattern.
@@ -63,6 +64,7 @@ def _python_records(batches):
         for path, text in zip(batch.column("path").to_pylist(), batch.column("text").to_pylist()):
             if not text:
                 continue
+            csv.field_size_limit(max(131_072, len(text)))  # an unclosed quote makes one field of the rest
             for idx, record in enumerate(csv.reader(io.StringIO(text, newline=""))):
                 paths.append(path)
                 rows.append(idx)
@@ -91,7 +93,7 @@ def csv_cell_grid(decoded: DataFrame, keep: list[str] | None = None) -> DataFram
     hard_files = flagged.filter(~F.col("simple")).select("path", *keep)
     slow_text = decoded.filter(F.col("text").isNotNull()).select("path", "text").join(
         hard_files.select("path"), on="path", how="left_semi"
-    )
+    ).dropDuplicates(["path"])  # a file may be chosen for two report types; ``keep`` tells them apart again
     slow = slow_text.mapInArrow(_python_records, GRID_SCHEMA)
     if keep:
         slow = slow.join(hard_files.select("path", *keep), on="path", how="inner")

@@ -16,6 +16,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 import pyarrow as pa
@@ -174,27 +175,25 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
+# What damaged, encrypted or unsupported archives and sheets raise.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, RuntimeError, NotImplementedError, ET.ParseError, LookupError, ValueError, EOFError, OSError)
+
+
 def _rows_of_batches(batches):
     for batch in batches:
-        paths, rows, cells = [], [], []
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        for path, content in zip(batch.column("path"), batch.column("content")):
             try:
-                found = list(sheet_cells(content or b""))
-            except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError, EOFError):
+                by_row: dict[int, dict[int, tuple]] = {}
+                for r, c, kind, value in sheet_cells(content.as_py() or b""):
+                    by_row.setdefault(r, {})[c] = (kind, value)
+            except _UNREADABLE:
                 continue
-            by_row: dict[int, dict[int, tuple]] = {}
-            for r, c, kind, value in found:
-                by_row.setdefault(r, {})[c] = (kind, value)
-            for r in sorted(by_row):
-                paths.append(path)
-                rows.append(r)
-                cells.append(
-                    [{"col_idx": c, "kind": k, "value": v} for c, (k, v) in sorted(by_row[r].items())]
-                )
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(rows, pa.int32()), pa.array(cells, _ARROW_SCHEMA.field("cells").type)],
-            schema=_ARROW_SCHEMA,
-        )
+            rows = sorted(by_row)
+            cells = [[{"col_idx": c, "kind": k, "value": v} for c, (k, v) in sorted(by_row[r].items())] for r in rows]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([path.as_py()] * len(rows), pa.string()), pa.array(rows, pa.int32()), pa.array(cells, _ARROW_SCHEMA.field("cells").type)],
+                schema=_ARROW_SCHEMA,
+            )
 
 
 def xlsx_sheet_rows(workbooks: DataFrame) -> DataFrame:
