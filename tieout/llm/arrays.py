@@ -65,6 +65,13 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers ``start`` to ``start + count - 1`` for all pairs in turn, and each one's pair."""
+    pair = np.repeat(np.arange(len(starts)), counts)
+    before = np.cumsum(counts) - counts
+    return np.arange(len(pair)) - before[pair] + starts[pair], pair
+
+
 class Texts(NamedTuple):
     """The UTF-8 bytes of a text column; document ``i`` is ``data[offsets[i]:offsets[i+1]]``."""
 
@@ -73,11 +80,13 @@ class Texts(NamedTuple):
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 2_000_000):
-    """Cut a batch into runs of rows whose texts hold about ``most_bytes`` at most.
+    """Cut a batch into runs of rows whose texts (or lists) hold about ``most_bytes`` at most.
 
     A longer text comes alone and whole.  This bounds the memory of vector steps.
     """
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    values = batch.column(column)
+    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    sizes = pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False)
     filled = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     at = 0
     while at < batch.num_rows:

@@ -19,12 +19,15 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from tieout.llm.arrays import slices
+from tieout.llm.arrays import ranges, slices
 from tieout.llm.staging import schema_with
 
 # The split pattern that belongs to the byte-level vocabulary.
@@ -61,6 +64,10 @@ class TokenAutomaton:
     def __init__(self, labels: dict[int, bytes], merges: list[tuple[int, int, int]], added: dict[str, int]):
         self.labels = labels | {i: text.encode() for text, i in added.items()}
         self.added = added
+        listed = [self.labels.get(i, b"") for i in range(max(self.labels, default=-1) + 1)]
+        self.label_bytes = np.frombuffer(b"".join(listed), np.uint8)
+        self.label_sizes = np.array([len(label) for label in listed], np.int64)
+        self.label_starts = np.cumsum(self.label_sizes) - self.label_sizes
         self.shut: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for time, (a, b, ab) in enumerate(merges):
@@ -72,8 +79,8 @@ class TokenAutomaton:
             for byte in labels[token]:
                 node = node.setdefault(byte, {_TOKEN: None})
             node[_TOKEN] = token
-        self.words: dict[str, list[int]] = {}
-        self.spaced: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
+        self.spaced: dict[str, bytes] = {}
         self.pattern = regex.compile(WORDS)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
@@ -110,7 +117,7 @@ class TokenAutomaton:
         data = word.encode("utf-8", "replace")
         size, table, follows = len(data), self.table, self.follows
         path: list[int] = []
-        untried: list[list] = []  # per step, the tokens that could begin there, the longest last
+        untried: list[list] = []  # per step, the trie nodes of what could begin there, the longest last
         dead: set[tuple[int, int]] = set()
         before, at = None, 0
         while at < size:
@@ -119,13 +126,16 @@ class TokenAutomaton:
                 node = node.get(byte)
                 if node is None:
                     break
-                arcs.append(node[_TOKEN])
+                arcs.append(node)
             while True:
                 while arcs:
-                    token = arcs.pop()
+                    token = arcs.pop()[_TOKEN]
                     if token is None or dead and (at + len(arcs) + 1, token) in dead:
                         continue
-                    if before is None or (table[before, token] if (before, token) in table else follows(before, token)):
+                    if before is None:
+                        break
+                    allowed = table.get((before, token))
+                    if allowed or allowed is None and follows(before, token):
                         break
                 else:  # no arc leads on from here: step back
                     token = path.pop()
@@ -139,51 +149,52 @@ class TokenAutomaton:
             before, at = token, at + len(arcs) + 1
         return path
 
-    def _words(self, text: str) -> list[int]:
-        """Ids of a text without added tokens, word by word."""
-        out: list[int] = []
+    def _words(self, text: str) -> bytes:
+        """Packed ids of a text without added tokens, word by word."""
+        out = []
         kept = self.words
         for word in self.pattern.findall(text):
             ids = kept.get(word)
             if ids is None:
-                ids = self.encode_word(word)
+                ids = array("i", self.encode_word(word)).tobytes()
                 if len(word) < 64:
                     kept[word] = ids
-            out += ids
-        return out
+            out.append(ids)
+        return b"".join(out)
 
-    def _chunks(self, text: str) -> list[int]:
+    def _chunks(self, text: str) -> bytes:
         """As ``_words``, but what lies between two spaces is looked up whole.
 
         A word never runs on over a space, unless more white space follows that space.
         """
         first, *rest = text.split(" ")
-        out = [*self._words(first)]
+        out = [self._words(first)]
         kept = self.spaced
         for chunk in rest:
             ids = kept.get(chunk)
             if ids is None:
                 if not chunk or chunk[0].isspace():
                     return self._words(text)
-                ids = self._words(" " + chunk)
+                stem = kept.get(chunk[:-1]) if chunk[-1] in ",." and chunk[:-1].isalpha() else None
+                ids = self._words(" " + chunk) if stem is None else stem + self._words(chunk[-1])
                 if len(chunk) < 64:
                     kept[chunk] = ids
-            out += ids
-        return out
+            out.append(ids)
+        return b"".join(out)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; the strings of added tokens become those tokens."""
         if len(self.words) > _MOST_KEPT or len(self.spaced) > _MOST_KEPT or len(self.table) > 4 * _MOST_KEPT:
             for kept in (self.words, self.spaced, self.table):
                 kept.clear()  # they are only kept to save time
-        out: list[int] = []
-        for part in self.specials.split(text) if self.specials else [text]:
-            out += [self.added[part]] if part in self.added else self._chunks(part)
-        return out
+        parts = self.specials.split(text) if self.specials else [text]
+        packed = [array("i", [self.added[part]]).tobytes() if part in self.added else self._chunks(part) for part in parts]
+        return np.frombuffer(b"".join(packed), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text whose bytes the arcs' labels spell."""
-        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that the arcs' labels spell."""
+        at, _ = ranges(self.label_starts[ids], self.label_sizes[ids])
+        return self.label_bytes[at].tobytes()
 
 
 _COMPILED: dict[int, TokenAutomaton] = {}
@@ -215,8 +226,10 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         automaton = _compiled(shared)
         for whole in batches:
             for batch in slices(whole):
-                ids = [automaton.encode(text or "") for text in batch.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], names=[*batch.schema.names, "ids"])
+                found = [automaton.encode(text or "") for text in batch.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
 
     return base.mapInArrow(run, schema_with(base, "ids array<int>"))
 
@@ -231,8 +244,14 @@ def decode_ids(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def run(batches):
         automaton = _compiled(shared)
-        for batch in batches:
-            texts = [automaton.decode(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+        for whole in batches:
+            for batch in slices(whole, "ids", 500_000):
+                lists = batch.column("ids")
+                ids = lists.flatten().to_numpy()
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+                data = automaton.decode(ids)
+                at = np.concatenate([[0], np.cumsum(automaton.label_sizes[ids])])[np.concatenate([[0], ends])].tolist()
+                texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(at, at[1:])]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
     return base.mapInArrow(run, schema_with(base, "decoded string"))

@@ -64,13 +64,6 @@ def anchored_runs(symbols: Symbols, length: int, gram: int) -> Runs:
     return Runs(keys[anchor[new]].view(np.int64), doc[new], start[new], np.diff(np.append(new, len(doc))))
 
 
-def ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers ``start`` to ``start + count - 1`` for all pairs in turn, and each one's pair."""
-    pair = np.repeat(np.arange(len(starts)), counts)
-    before = np.cumsum(counts) - counts
-    return np.arange(len(pair)) - before[pair] + starts[pair], pair
-
-
 def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join overlapping and touching spans of each document."""
     order = np.lexsort((start, doc))

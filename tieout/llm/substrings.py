@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tieout.llm.arrays import slices, texts_of, word_hashes, words_of
-from tieout.llm.passages import Symbols, covered, ranges, repeated_spans
+from tieout.llm.arrays import ranges, slices, texts_of, word_hashes, words_of
+from tieout.llm.passages import Symbols, covered, repeated_spans
 from tieout.llm.staging import schema_with
 
 _GRAM = 8

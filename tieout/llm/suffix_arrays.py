@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import _BYTE_VALUES, slices, texts_of
-from tieout.llm.passages import Symbols, covered, ranges, repeated_spans
+from tieout.llm.arrays import _BYTE_VALUES, ranges, slices, texts_of
+from tieout.llm.passages import Symbols, covered, repeated_spans
 from tieout.llm.staging import schema_with
 
 _GRAM = 20
