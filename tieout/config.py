@@ -70,6 +70,9 @@ OPEN_INVOICE_COLUMNS = {
     "customer": 1, "type": 4, "date": 6, "num": 8, "po": 10, "terms": 12,
     "due": 14, "aging": 16, "balance": 18,
 }
+# Aging Summaries have empty columns between the amounts, or, in the compact form, none.
+SUMMARY_WIDE_COLUMNS = [2, 4, 6, 8, 10, 12]
+SUMMARY_COMPACT_COLUMNS = [1, 2, 3, 4, 5, 6]
 CBD_COLUMNS = {"customer": 1, "type": 4, "date": 6, "num": 8, "account": 10, "amount": 12, "balance": 14}
 
 # Fixed column positions (0-based) of the workbook exports.

@@ -205,8 +205,8 @@ def ar_refusals(c) -> DataFrame:
     """Every reason an AR snapshot is refused, one row per snapshot and rule."""
     ar_chosen = c.chosen.filter(F.col("report_type").isin(*AR_TYPES)).select(*SNAP, "report_type", "path")
     missing = c.missing.filter(F.col("side") == "ar").select(*SNAP, F.lit("missing_report").alias("rule"))
-    quarantined = quality.refuse_quarantined_files(c.quarantine).join(ar_chosen, "path").select(*SNAP, F.lit("quarantined_file").alias("rule"))
-    precision = quality.cent_precision_audit(c).filter(F.col("report_type").isin(*AR_TYPES)).select(*SNAP, F.lit("money_precision").alias("rule"))
+    quarantined = quality.refuse_quarantined_files(c.ar_quarantine).join(ar_chosen, "path").select(*SNAP, F.lit("quarantined_file").alias("rule"))
+    precision = quality.cent_precision_audit(c, AR_TYPES).select(*SNAP, F.lit("money_precision").alias("rule"))
     directed = _ledger_items(c)
     signs = directed.filter(F.col("rule").isNotNull()).select(*SNAP, "rule")
     return missing.unionByName(quarantined).unionByName(precision).unionByName(signs).distinct()
@@ -331,8 +331,8 @@ def cash_constraint_violations(c) -> DataFrame:
 def cash_refusals(c) -> DataFrame:
     cash_chosen = c.chosen.filter(F.col("report_type").isin(*CASH_TYPES)).select(*SNAP, "path")
     missing = c.missing.filter(F.col("side") == "cash").join(cash_chosen.select(*SNAP).distinct(), SNAP, "left_semi").select(*SNAP, F.lit("missing_report").alias("rule"))
-    quarantined = quality.refuse_quarantined_files(c.quarantine).join(cash_chosen, "path").select(*SNAP, F.lit("quarantined_file").alias("rule"))
-    precision = quality.cent_precision_audit(c).filter(F.col("report_type").isin(*CASH_TYPES)).select(*SNAP, F.lit("money_precision").alias("rule"))
+    quarantined = quality.refuse_quarantined_files(c.cash_quarantine).join(cash_chosen, "path").select(*SNAP, F.lit("quarantined_file").alias("rule"))
+    precision = quality.cent_precision_audit(c, CASH_TYPES).select(*SNAP, F.lit("money_precision").alias("rule"))
     return missing.unionByName(quarantined).unionByName(precision).distinct()
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.config import AGING_SUMMARY, AR_TYPES, BUCKETS, MART_BUCKET_COLUMNS, MONEY, TOP_OVERDUE_SIZE, TOTAL_BUCKET
+from tieout.config import AGING_SUMMARY, AR_TYPES, BUCKETS, GENERAL_LEDGER, MART_BUCKET_COLUMNS, MONEY, TOP_OVERDUE_SIZE, TOTAL_BUCKET
 from tieout.operators.canonical import Canonical
 from tieout.operators.ranking import rank_within
 from tieout.operators.totals import zero
@@ -166,3 +166,22 @@ def cash_summary(canon: Canonical, current_cash: DataFrame, stamps: DataFrame) -
         *SNAP, F.coalesce("total_cash", zero()).alias("total_cash"), "bs_cash_control",
         F.coalesce("account_count", F.lit(0)).alias("account_count"), "recon_delta", "gate_passed", "refreshed_at",
     )
+
+
+def cash_trend(canon: Canonical) -> DataFrame:
+    """Cash per month-end with a loaded ledger, and its change since the tenant's previous one.
+
+    The newest ledger of a month-end counts.  One without cash accounts has 0.
+    """
+    ledgers = canon.batches.filter((F.col("report_type") == GENERAL_LEDGER) & (F.col("status") == "loaded"))
+    newest = ledgers.groupBy(*SNAP).agg(F.max(F.struct("received_at", "batch_id"))["batch_id"].alias("batch_id"))
+    sums = canon.cash_accounts.groupBy("batch_id").agg(F.sum("ending_balance").alias("cash"), F.count(F.lit(1)).alias("n"))
+    per = newest.join(sums, "batch_id", "left").select(
+        *SNAP, F.coalesce("cash", zero()).cast(MONEY).alias("total_cash"), F.coalesce("n", F.lit(0)).cast("int").alias("account_count")
+    )
+    w = Window.partitionBy("tenant_id").orderBy("as_of_date")
+    before = F.lag("total_cash").over(w)
+    return per.select(
+        "*", F.lag("as_of_date").over(w).alias("prev_as_of_date"), before.alias("prev_total_cash"),
+        (F.col("total_cash") - before).cast(MONEY).alias("total_cash_change"),
+    )

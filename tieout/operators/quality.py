@@ -7,21 +7,31 @@ broadcast only after their size has been checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.config import (
+    AGING_DETAIL,
+    AGING_SUMMARY,
+    AR_TYPES,
     BALANCE_SHEET,
     BS_AMOUNT_COLUMN,
     BUCKETS,
+    CASH_TYPES,
     CBD_COLUMNS,
+    CUSTOMER_BALANCE_DETAIL,
     DECREASE,
     GENERAL_LEDGER,
     GL_COLUMNS,
     INCREASE,
     OPEN_INVOICE_COLUMNS,
+    OPEN_INVOICES,
     DETAIL_COLUMNS,
+    SUMMARY_COMPACT_COLUMNS,
     SUMMARY_FIELDS,
+    SUMMARY_WIDE_COLUMNS,
 )
 from tieout.functions import account_label_parts, cell, cell_money, clean_date, customer_key, date_rejected, has_sub_cent, money_cell
 
@@ -40,31 +50,36 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
 
 # --- per-cell audits -----------------------------------------------------------------------
 
-def money_cells(summary_rows: DataFrame, detail_rows: DataFrame, oi_rows: DataFrame, cbd_rows: DataFrame) -> DataFrame:
-    """Every money cell the AR reports read, parsed: value or reject."""
-    keys = ["tenant_id", "as_of_date", "report_type", "path", "row_idx"]
-    items = [
-        df.filter(F.col("money_col").isNotNull()).select(*keys, F.col("money_col").alias("col_idx"), F.col("money_raw").alias("raw"))
-        for df in (detail_rows, oi_rows)
-    ]
-    cbd = cbd_rows.filter(F.col("kind").isin("txn", "subtotal", "grand")).select(
-        *keys,
-        F.inline(
-            F.array(
-                F.struct(F.lit(CBD_COLUMNS["amount"]).alias("col_idx"), F.col("amount_raw").alias("raw")),
-                F.struct(F.lit(CBD_COLUMNS["balance"]).alias("col_idx"), F.col("balance_raw").alias("raw")),
-            )
-        ),
-    )
-    summary = summary_rows.filter(F.col("kind") == "customer").select(
-        *keys, F.inline(F.transform("amounts", lambda a: F.struct(a["idx"].alias("col_idx"), a["raw"].alias("raw"))))
-    )
-    grand = summary_rows.filter(F.col("kind") == "grand").select(
-        *keys, F.col("grand_cell")["idx"].alias("col_idx"), F.col("grand_cell")["v"].alias("raw")
+def money_cells(grid: DataFrame) -> DataFrame:
+    """Every cell in a money column of the AR reports, parsed: value or reject.
+
+    All rows count, so a column title is a reject and a blank cell a null.  Aging
+    Summaries come in two layouts; the place of the title of the total tells which one a file has.
+    """
+    summaries = grid.filter(F.col("report_type") == AGING_SUMMARY).withColumn(
+        "_total", F.max(F.array_position("cells", F.lit("TOTAL"))).over(Window.partitionBy("path"))
     )
-    cells = items[0].unionByName(items[1]).unionByName(cbd).unionByName(summary).unionByName(grand)
+    t = F.col("report_type")
+    columns = {
+        AGING_DETAIL: [DETAIL_COLUMNS["balance"]],
+        OPEN_INVOICES: [OPEN_INVOICE_COLUMNS["balance"]],
+        CUSTOMER_BALANCE_DETAIL: [CBD_COLUMNS["amount"], CBD_COLUMNS["balance"]],
+    }
+
+    def literal(idx):
+        return F.array(*[F.lit(i) for i in idx])
+
+    compact = F.col("_total") == SUMMARY_COMPACT_COLUMNS[-1] + 1
+    placed = summaries.withColumn(
+        "_cols", F.when(compact, literal(SUMMARY_COMPACT_COLUMNS)).otherwise(literal(SUMMARY_WIDE_COLUMNS))
+    ).drop("_total")
+    for report_type, idx in columns.items():
+        placed = placed.unionByName(grid.filter(t == report_type).withColumn("_cols", literal(idx)))
+    keys = ["tenant_id", "as_of_date", "report_type", "path", "row_idx"]
+    cells = placed.select(*keys, "cells", F.explode("_cols").alias("col_idx")).filter(F.size("cells") > F.col("col_idx"))
+    cells = cells.select(*keys, "col_idx", F.get("cells", F.col("col_idx")).alias("raw"))
     m = money_cell(F.col("raw"))
-    return cells.select(*keys, F.col("col_idx").cast("int").alias("col_idx"), "raw", m["value"].alias("value"), m["rejected"].alias("rejected"))
+    return cells.select(*keys, "col_idx", "raw", m["value"].alias("value"), m["rejected"].alias("rejected"))
 
 
 def workbook_money_cells(sheet_rows: DataFrame) -> DataFrame:
@@ -101,13 +116,14 @@ def date_cells(detail_rows: DataFrame, oi_rows: DataFrame) -> DataFrame:
     )
 
 
-def customer_names(summary: DataFrame, detail: DataFrame, oi: DataFrame, endings: DataFrame) -> DataFrame:
-    """Distinct customer names per tenant with their join key."""
+def customer_names(summary: DataFrame, detail: DataFrame, oi: DataFrame, cbd_rows: DataFrame) -> DataFrame:
+    """Distinct customer names per tenant, in every spelling, with their join key."""
+    subtotals = cbd_rows.filter((F.col("kind") == "subtotal") & F.col("rule").isNull())
     names = (
         summary.select("tenant_id", "customer_raw")
         .unionByName(detail.select("tenant_id", "customer_raw"))
         .unionByName(oi.select("tenant_id", "customer_raw"))
-        .unionByName(endings.select("tenant_id", "customer_raw"))
+        .unionByName(subtotals.select("tenant_id", "customer_raw"))
         .filter(F.col("customer_raw").isNotNull())
         .distinct()
     )
@@ -127,28 +143,31 @@ def account_labels(sheet_rows: DataFrame) -> DataFrame:
     return labels.select("label", number.isNotNull().alias("is_account"), number.alias("account_number"), name.alias("account_name"))
 
 
-def cent_precision_audit(c) -> DataFrame:
-    """Every parsed amount that is not a whole number of cents (never rounded here)."""
+def cent_precision_audit(c, types: list[str] = AR_TYPES + CASH_TYPES) -> DataFrame:
+    """Every parsed amount that is not a whole number of cents (never rounded here).
+
+    Only the files of the sides that ``types`` belong to are parsed.
+    """
     base = ["tenant_id", "as_of_date", "report_type", "path", "row_idx"]
-    parts = [
-        c.summary.select(*base, F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in SUMMARY_FIELDS + ["total"]]))),
-        c.detail.select(*base, F.lit("open_balance").alias("field"), F.col("open_balance").alias("value")),
-        c.open_invoices.select(*base, F.lit("open_balance").alias("field"), F.col("open_balance").alias("value")),
-        c.endings.select(*base, F.lit("ending").alias("field"), F.col("amount").alias("value")),
-        c.summary_rows.filter((F.col("kind") == "grand") & F.col("rule").isNull()).select(*base, F.lit("printed_total").alias("field"), F.col("grand_total").alias("value")),
-        c.bs_accounts.select(*base, F.lit("amount").alias("field"), F.col("amount").alias("value")),
-        c.gl_headers.select(*base, F.lit("opening").alias("field"), F.col("opening").alias("value")),
-        c.gl_transactions.select(*base, F.lit("amount").alias("field"), F.col("amount").alias("value")),
-    ]
-    for df in (c.detail_rows, c.oi_rows, c.cbd_rows):
-        parts.append(
-            df.filter(F.col("kind").isin("subtotal", "grand") & F.col("rule").isNull()).select(
-                *base, F.lit("printed_total").alias("field"), F.col("open_balance").alias("value")
-            )
-        )
-    every = parts[0]
-    for p in parts[1:]:
-        every = every.unionByName(p)
+
+    def field(df, name, column):
+        return df.select(*base, F.lit(name).alias("field"), F.col(column).alias("value"))
+
+    parts = []
+    if set(types) & set(AR_TYPES):
+        amounts = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in SUMMARY_FIELDS + ["total"]])
+        parts += [
+            c.summary.select(*base, F.inline(amounts)),
+            field(c.detail, "open_balance", "open_balance"),
+            field(c.open_invoices, "open_balance", "open_balance"),
+            field(c.endings, "ending", "amount"),
+            field(c.summary_rows.filter((F.col("kind") == "grand") & F.col("rule").isNull()), "printed_total", "grand_total"),
+        ]
+        for df in (c.detail_rows, c.oi_rows, c.cbd_rows):
+            parts.append(field(df.filter(F.col("kind").isin("subtotal", "grand") & F.col("rule").isNull()), "printed_total", "open_balance"))
+    if set(types) & set(CASH_TYPES):
+        parts += [field(c.bs_accounts, "amount", "amount"), field(c.gl_headers, "opening", "opening"), field(c.gl_transactions, "amount", "amount")]
+    every = reduce(DataFrame.unionByName, parts).filter(F.col("report_type").isin(*types))
     return every.filter(F.col("value").isNotNull() & has_sub_cent(F.col("value"))).withColumn("rule", F.lit("money_precision"))
 
 

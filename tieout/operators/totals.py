@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tieout.config import (
     AGING_DETAIL,
     AGING_SUMMARY,
+    AR_ROLE,
     BALANCE_SHEET,
     BUCKETS,
     CASH_ROLE,
@@ -145,3 +146,19 @@ def cash_control_total(chosen: DataFrame, bs_accounts: DataFrame, account_roles:
         F.coalesce("undeposited_total", zero()).alias("undeposited_total"),
         F.coalesce("by_account", empty).alias("by_account"),
     )
+
+
+def ledger_ar_gap(chosen: DataFrame, printed: DataFrame, bs_accounts: DataFrame, account_roles: DataFrame) -> DataFrame:
+    """Receivables of the Aging Summary minus those of the Balance Sheet, per snapshot with either report.
+
+    The first receivables account of a sheet counts.  A gap is expected: it is a note, not a check.
+    """
+    snapshots = chosen.filter(F.col("report_type").isin(AGING_SUMMARY, BALANCE_SHEET)).select("tenant_id", "as_of_date").distinct()
+    aging = printed_grand(chosen, printed, AGING_SUMMARY, "aging_ar")
+    ledger = with_roles(bs_accounts, account_roles).filter(F.col("role") == AR_ROLE).groupBy("tenant_id", "as_of_date").agg(
+        F.min_by("amount", "row_idx").alias("ledger_ar")
+    )
+    keys = ["tenant_id", "as_of_date"]
+    return snapshots.join(aging, keys, "left").join(ledger, keys, "left").select(
+        *keys, "aging_ar", "ledger_ar", (F.col("aging_ar") - F.col("ledger_ar")).cast(MONEY).alias("gap")
+    )

@@ -215,13 +215,17 @@ class Close:
 
         return assign_direction(self.detail.unionByName(self.open_invoices), self.txn_rules)
 
+    @cached_property
+    def ar_quarantine(self) -> DataFrame:
+        return reports.quarantine_rows(self.summary_rows, self.detail_rows, self.oi_rows, self.cbd_rows)
+
+    @cached_property
+    def cash_quarantine(self) -> DataFrame:
+        return self.bs_rows.filter(F.col("rule").isNotNull()).select(*reports.FILE_KEYS, "row_idx", "rule", "reason", "raw")
+
     @cached_property
     def quarantine(self) -> DataFrame:
-        csv_part = reports.quarantine_rows(self.summary_rows, self.detail_rows, self.oi_rows, self.cbd_rows)
-        bs_part = self.bs_rows.filter(F.col("rule").isNotNull()).select(
-            *reports.FILE_KEYS, "row_idx", "rule", "reason", "raw"
-        )
-        return csv_part.unionByName(bs_part)
+        return self.ar_quarantine.unionByName(self.cash_quarantine)
 
     # --- gate inputs --------------------------------------------------------------------
     def ar_snapshots(self) -> DataFrame:
@@ -250,7 +254,12 @@ class Close:
             .agg(F.max(t == GENERAL_LEDGER).alias("has_gl"), F.max(t == BALANCE_SHEET).alias("has_bs"))
         )
 
-    def ar_inputs(self):
+    def landed_snapshots(self) -> DataFrame:
+        """Snapshots with any landed file, also those without a recognised AR report."""
+        landed = self.file_meta.select("tenant_id", "as_of_date").distinct().join(self.ar_snapshots(), ["tenant_id", "as_of_date"], "left")
+        return landed.na.fill(False)
+
+    def ar_inputs(self, every_snapshot: bool = False):
         from tieout.config import AGING_DETAIL, AGING_SUMMARY, OPEN_INVOICES
         from tieout.operators import checks, totals
 
@@ -258,7 +267,7 @@ class Close:
             return totals.printed_grand(self.chosen, self.printed, report_type, "amount")
 
         return checks.ArInputs(
-            snapshots=self.ar_snapshots(),
+            snapshots=self.landed_snapshots() if every_snapshot else self.ar_snapshots(),
             summary=self.summary,
             detail=self.detail,
             open_items=self.open_invoices,
@@ -292,7 +301,7 @@ class Close:
     def ar_checks(self, missing_fails_all: bool = False) -> DataFrame:
         from tieout.operators import checks
 
-        return checks.ar_checks(checks.ar_metrics(self.ar_inputs(), self.tolerance), self.tolerance, missing_fails_all)
+        return checks.ar_checks(checks.ar_metrics(self.ar_inputs(missing_fails_all), self.tolerance), self.tolerance, missing_fails_all)
 
     def cash_checks(self, missing_fails_all: bool = False) -> DataFrame:
         from tieout.operators import checks

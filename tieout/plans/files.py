@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.config import AGING_DETAIL, AR_TYPES, CASH_TYPES
 from tieout.operators import checks as chk
-from tieout.operators import quality, totals
+from tieout.operators import coverage, quality, totals
 from tieout.plans.context import Close, shared_close
 from tieout.sources import fingerprint
 from tieout.sources.decoding import decode_files as _decode
@@ -103,12 +103,18 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     return shared_close(spark, folder).quarantine.select("path", "row_idx", "rule", "reason", "raw")
 
 
+def tenant_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """What each tenant of the directory sends, what it never sent and how old its newest detail is."""
+    c = shared_close(spark, folder)
+    return coverage.tenant_coverage(c.tenants, c.file_meta, c.chosen)
+
+
 # --- cleansing audits ------------------------------------------------------------------------
 
 def clean_money(spark: SparkSession, folder: str) -> DataFrame:
     """Every money cell of the chosen AR exports as an exact decimal or a reject."""
     c = shared_close(spark, folder)
-    cells = quality.money_cells(c.summary_rows, c.detail_rows, c.oi_rows, c.cbd_rows)
+    cells = quality.money_cells(c.csv_grid)
     return cells.select("path", "row_idx", "col_idx", "raw", "value", "rejected").dropDuplicates(["path", "row_idx", "col_idx"])
 
 
@@ -126,7 +132,7 @@ def clean_dates(spark: SparkSession, folder: str) -> DataFrame:
 def customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Join key of every customer name seen in the chosen AR exports."""
     c = shared_close(spark, folder)
-    return quality.customer_names(c.summary, c.detail, c.open_invoices, c.endings)
+    return quality.customer_names(c.summary, c.detail, c.open_invoices, c.cbd_rows)
 
 
 def split_account_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,6 +216,12 @@ def cash_control_total(spark: SparkSession, folder: str) -> DataFrame:
     return totals.cash_control_total(c.chosen, c.bs_accounts, c.account_roles)
 
 
+def ledger_ar_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Receivables of the Aging Summary against those of the Balance Sheet, as a note."""
+    c = shared_close(spark, folder)
+    return totals.ledger_ar_gap(c.chosen, c.printed, c.bs_accounts, c.account_roles)
+
+
 # --- checks ----------------------------------------------------------------------------------
 
 def _ar_check(spark, folder, no):

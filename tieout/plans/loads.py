@@ -327,9 +327,11 @@ def _write_canonical(store: Store, new: cn.Canonical, run_id: str, kind: str) ->
     store.commit(run_id, kind)
 
 
-def run_loads(spark: SparkSession, folder: str, store_root: str, run_id: str | None = None) -> Loaded:
+def run_loads(spark: SparkSession, folder: str, store_root: str, run_id: str | None = None, side: str | None = None) -> Loaded:
     """Load a landing folder into a store: AR and cash, each snapshot all or nothing.
 
+    ``side`` ("ar" or "cash") loads, and parses, only that half.
+
     Decisions are staged before anything is written, so the writes and the
     returned outcomes agree.  A rerun over the same input finds every file
     registered and writes nothing new.
@@ -338,10 +340,29 @@ def run_loads(spark: SparkSession, folder: str, store_root: str, run_id: str | N
     c = shared_close(spark, folder)
     store = Store(spark, store_root)
     loaded = plan_loads(c, store.canonical(), run_id)
-    _write_canonical(store, loaded.new, run_id, "load")
+    new = {None: lambda: loaded.new, "ar": lambda: loaded.new_ar, "cash": lambda: loaded.new_cash}[side]()
+    if not (new.batches.isEmpty() and new.cash_snapshots.isEmpty()):
+        _write_canonical(store, new, run_id, "load")
     return loaded
 
 
+GATE_RESULTS = "kind string, tenant_id string, as_of_date date, gl_batch_id string, check_no int, name string, passed boolean, verdict boolean, checked_at timestamp"
+
+
+def record_gate(store: Store, gate: DataFrame, kind: str) -> None:
+    """Append gate outcomes that are new or differ from the last recorded ones.
+
+    A rerun over unchanged tables therefore adds none.  Receivables have no
+    ledger batch; their ``gl_batch_id`` is empty.
+    """
+    keys = ["kind", *CASH_KEYS, "check_no"]
+    ledger = F.col("gl_batch_id") if "gl_batch_id" in gate.columns else F.lit("")
+    rows = gate.select(F.lit(kind).alias("kind"), *SNAP, ledger.alias("gl_batch_id"), "check_no", "name", "passed", "verdict")
+    last = store.raw("gate_results", GATE_RESULTS).groupBy(*keys).agg(F.max_by(F.struct("passed", "verdict"), "checked_at").alias("s"))
+    fresh = rows.join(last.select(*keys, "s.*"), [*keys, "passed", "verdict"], "left_anti")
+    store.append("gate_results", fresh.select(*rows.columns, F.current_timestamp().alias("checked_at")))
+
+
 def run_refresh(spark: SparkSession, folder: str, store_root: str, refreshed_at: dt.datetime | None = None,
                 run_id: str | None = None) -> DataFrame:
     """Gate and publish marts from a store; blocked tenants keep their old marts."""
@@ -361,16 +382,7 @@ def run_refresh(spark: SparkSession, folder: str, store_root: str, refreshed_at:
 
 
 def published_stamps(store: Store) -> DataFrame | None:
-    stamps = store.visible("stamps", schema=None) if _exists(store, "stamps") else None
-    return stamps
-
-
-def _exists(store: Store, name: str) -> bool:
-    try:
-        store.spark.read.parquet(store.path(name)).schema
-        return True
-    except Exception:
-        return False
+    return store.visible("stamps") if store.exists("stamps") else None
 
 
 def published_mart(store: Store, name: str) -> DataFrame:

@@ -16,7 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from tieout.operators.canonical import SCHEMAS, Canonical
 
@@ -38,13 +37,22 @@ class Store:
         return f"{self.root}/{name}"
 
     def raw(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
-        """All rows ever written to a table, committed or not."""
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            if schema is None:
-                schema = SCHEMAS[name]
-            return self.spark.createDataFrame([], T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        """All rows ever written to a table, committed or not; none before its first write.
+
+        Only a missing folder counts as an empty table: a table that cannot be read is an error.
+        """
+        schema = schema or SCHEMAS.get(name)
+        if self.exists(name):
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(self.path(name))
+        if schema is None:
+            raise ValueError(f"{self.path(name)} has not been written yet")
+        return self.spark.createDataFrame([], schema)
+
+    def exists(self, name: str) -> bool:
+        """Whether a table was ever written (on any file system that Spark reads)."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     def commits(self) -> DataFrame:
         return self.raw("commits", COMMITS)

@@ -25,11 +25,13 @@ from tieout.plans.loads import (
     clock_of,
     plan_loads,
     plan_refresh,
+    record_gate,
     run_loads,
     run_refresh,
 )
 from tieout.plans.store import Store
 from tieout.session import fresh_folder
+from tieout.streaming.intake import register_arrivals
 
 SNAP = ["tenant_id", "as_of_date"]
 
@@ -260,6 +262,12 @@ def _refresh(spark, folder):
     return c._first_refresh
 
 
+def cash_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Cash per tenant and month-end against the tenant's previous month-end."""
+    _, ld = _first_load(spark, folder)
+    return marts.cash_trend(ld.canon_cash)
+
+
 def ar_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One receivables headline row per refreshed tenant."""
     return _refresh(spark, folder).marts["ar_summary"]
@@ -289,23 +297,21 @@ def ar_load_job(spark: SparkSession, folder: str, store_root: str | None = None)
     Returns one outcome row per chosen AR file.
     """
     store_root = store_root or fresh_folder(spark, "store")
-    loaded = run_loads(spark, folder, store_root)
+    loaded = run_loads(spark, folder, store_root, side="ar")
     store = Store(spark, store_root)
     canon = store.canonical()
-    gate = canonical_ar_checks(canon, marts.snapshot_batches(canon))
-    store.append("gate_results", gate.select(*SNAP, "check_no", "name", "passed", "verdict").withColumn("kind", F.lit("ar")))
+    record_gate(store, canonical_ar_checks(canon, marts.snapshot_batches(canon)), "ar")
     return loaded.ar_files
 
 
 def cash_load_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Load landed workbooks into canonical cash tables, then gate them from stored rows."""
     store_root = store_root or fresh_folder(spark, "store")
-    loaded = run_loads(spark, folder, store_root)
+    loaded = run_loads(spark, folder, store_root, side="cash")
     store = Store(spark, store_root)
     canon = store.canonical()
     gl = canon.batches.filter(F.col("report_type") == GENERAL_LEDGER).select(*SNAP, F.col("batch_id").alias("gl_batch_id"))
-    gate = canonical_cash_checks(canon, gl)
-    store.append("gate_results", gate.select(*SNAP, "check_no", "name", "passed", "verdict").withColumn("kind", F.lit("cash")))
+    record_gate(store, canonical_cash_checks(canon, gl), "cash")
     return loaded.cash_files
 
 
@@ -320,11 +326,14 @@ def mart_refresh_job(spark: SparkSession, folder: str, store_root: str | None =
 def month_close_run(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """The monthly close over the whole landing zone, one summary row per tenant.
 
-    Runs both file gates, both loads with their canonical gates, and the gated
-    publish; reports per tenant the latest snapshot, file-gate verdicts,
+    Registers the files that arrived since the last run, runs both file gates,
+    both loads with their canonical gates, and the gated publish.  Reports per
+    tenant the files landed and how many of them differ, file-gate verdicts,
     files loaded, and the publish outcome.
     """
     store_root = store_root or fresh_folder(spark, "store")
+    landed = register_arrivals(spark, f"{folder.rstrip('/')}/report_files.parquet", f"{store_root}/intake")
+    intake = landed.groupBy("tenant_id").agg(F.sum("copies").alias("files_landed"), F.count(F.lit(1)).alias("distinct_files"))
     c = shared_close(spark, folder)
     ar_files = file_queries.ar_files_to_verdict(spark, folder)
     cash_files = file_queries.cash_files_to_verdict(spark, folder)
@@ -342,7 +351,7 @@ def month_close_run(spark: SparkSession, folder: str, store_root: str | None = N
         F.count_if(F.col("outcome") == "refused").alias("files_refused"),
     )
     out = c.tenants.select("tenant_id")
-    for part in [ar_v, cash_v, files_loaded, decisions.select("tenant_id", "status", "outcome", "as_of_date", "cash_as_of_date")]:
+    for part in [intake, ar_v, cash_v, files_loaded, decisions.select("tenant_id", "status", "outcome", "as_of_date", "cash_as_of_date")]:
         out = out.join(part, "tenant_id", "left")
     return out
 

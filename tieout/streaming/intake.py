@@ -62,3 +62,13 @@ def intake_table(spark: SparkSession, sink: str) -> DataFrame:
 def arrivals_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """The landing folder as a stream of Parquet files, oldest file first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+
+
+def register_arrivals(spark: SparkSession, table: str, root: str) -> DataFrame:
+    """Register what a landing table gained since the last call with the same ``root``.
+
+    The stream's checkpoint and the registered files live under ``root``.
+    """
+    schema = spark.read.parquet(table).schema
+    start_intake(arrivals_stream(spark, f"{table}*", schema, files_per_trigger=1000), f"{root}/files", f"{root}/checkpoint").awaitTermination()
+    return intake_table(spark, f"{root}/files")
