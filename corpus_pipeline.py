@@ -25,8 +25,12 @@ def identify(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return docs.join(group_documents(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies.
+
+    Copies count from a similarity of 0.8 on.  What is missed here loses its shared passages
+    in every copy later on, while one document of each group found stays whole.
+    """
+    return docs.join(group_documents(docs, least=0.8).filter("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

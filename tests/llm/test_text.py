@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tieout.llm.bpe import decode_ids, encode_texts
 from tieout.llm.language_id import identify_languages
 from tieout.llm.minhash import group_documents
@@ -64,6 +65,13 @@ def test_near_duplicate_groups(docs, corpus):
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in got.items()} == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    texts = [words, words[:94] + [f"v{i}" for i in range(10)]]  # 90 of 110 shingles are common: 0.82
+    rows = [(i, " ".join(text), "x", "s", 1) for i, text in enumerate(texts)]
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "").collect()] == [0]
+
+
 def test_repeated_passages(docs, corpus):
     words = {i: WORD.findall(text or "") for i, text, *_ in corpus}
     seen = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
