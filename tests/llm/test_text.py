@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tieout.llm import substrings
 from tieout.llm.bpe import decode_ids, encode_texts
 from tieout.llm.language_id import identify_languages
 from tieout.llm.minhash import group_documents
@@ -72,7 +73,8 @@ def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
     assert [r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "").collect()] == [0]
 
 
-def test_repeated_passages(docs, corpus):
+@pytest.mark.parametrize("anchor_rows", [1, 3, 4096])
+def test_repeated_passages(docs, corpus, anchor_rows):
     words = {i: WORD.findall(text or "") for i, text, *_ in corpus}
     seen = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
     expected = {}
@@ -80,12 +82,13 @@ def test_repeated_passages(docs, corpus):
         gone = {j for k in range(len(w) - 34) if seen[tuple(w[k : k + 35])] > 1 for j in range(k, k + 35)}
         kept = " ".join(x for j, x in enumerate(w) if j not in gone)
         expected[i] = (len(w), len(gone), hashlib.sha256(kept.encode()).hexdigest())
-    assert {r[0]: tuple(r)[1:] for r in passage_digests(docs).collect()} == expected
+    assert {r[0]: tuple(r)[1:] for r in passage_digests(docs, anchor_rows=anchor_rows).collect()} == expected
     unchanged = remove_repeated_passages(docs).filter("n_removed = 0 AND NOT kept_text <=> text")
     assert unchanged.count() == 0
 
 
-def test_strings_of_earlier_documents(docs, corpus):
+@pytest.mark.parametrize("anchor_rows", [1, 3, 4096])
+def test_strings_of_earlier_documents(docs, corpus, anchor_rows):
     seen, expected = set(), {}
     for i, text, *_ in sorted(corpus, key=lambda row: row[0]):
         data = (text or "").encode()
@@ -95,7 +98,23 @@ def test_strings_of_earlier_documents(docs, corpus):
         kept = bytes(b for j, b in enumerate(data) if j not in set(gone))
         spans = sum(j - 1 not in set(gone) for j in gone)
         expected[i] = (len(data), len(gone), spans, hashlib.sha256(kept).hexdigest())
-    assert {r[0]: tuple(r)[1:] for r in string_digests(docs).collect()} == expected
+    assert {r[0]: tuple(r)[1:] for r in string_digests(docs, anchor_rows=anchor_rows).collect()} == expected
+
+
+def test_copies_of_a_common_passage_do_not_meet_in_one_task(spark, monkeypatch):
+    find = substrings._find
+
+    def bounded(length):
+        def run(segments, number, doc):
+            assert len(number) < 5000
+            return find(length)(segments, number, doc)
+
+        return run
+
+    monkeypatch.setattr(substrings, "_find", bounded)
+    passage = " ".join(f"w{i}" for i in range(40))
+    texts = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit("a"), "id", F.lit(f" {passage} b"), "id").alias("text"))
+    assert passage_digests(texts).filter("n_words = 42 AND n_removed = 40").count() == 5000
 
 
 def test_tokens_equal_the_tokenizers_library(spark, docs, corpus):

@@ -5,6 +5,11 @@ the k-gram in it with the smallest hash, so equal windows have equal anchors.  N
 windows mostly share theirs: the runs they form are few and short.  Runs whose anchor occurs
 once are done with.  The others are sent by their anchor to a shard, with their symbols.
 All copies of a window meet in one shard, where an exact index of the shard's text finds them.
+
+An anchor inside a very common passage would bring a share of the whole corpus to one shard,
+and merging equal segments would not help: where the passage ends, each document goes on
+differently.  Runs of such crowded anchors stay apart.  Equal ones are counted, one of each is
+cut into windows, and the windows are counted by anchor and hash, 128 bits together.
 """
 
 from __future__ import annotations
@@ -13,10 +18,11 @@ from typing import Callable, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import range_hashes, slices
+from tieout.llm.arrays import range_hashes, ranges, slices
 from tieout.llm.staging import staged, whole_groups
 
 _LOW = np.uint64(0xFFFFFFFF)
@@ -77,18 +83,76 @@ def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
     return doc[first], start[first], reach[np.append(first[1:], len(doc)) - 1]
 
 
+def _crowded_spans(texts: DataFrame, keys: DataFrame, read: Callable[[pa.Array], Symbols], length: int, gram: int, first_stays: bool) -> DataFrame:
+    """Spans of repeated windows among the runs of the anchors ``keys`` lists for each document."""
+
+    def runs_of(batches):
+        for whole in batches:
+            for batch in slices(whole):
+                symbols = read(batch.column("text"))
+                runs = anchored_runs(symbols, length, gram)
+                wanted = np.isin(runs.key, batch.column("keys").flatten().to_numpy(zero_copy_only=False))
+                key, doc, start, count = (x[wanted] for x in runs)
+                at = symbols.first[doc] + start
+                segment = range_hashes(symbols.hashes, at, at + count + length - 1).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key), pa.array(segment), batch.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(count)],
+                    names=["key", "segment", "doc_id", "start", "windows"],
+                )
+
+    def windows_of(batches):
+        for whole in batches:
+            for batch in slices(whole):
+                symbols = read(batch.column("text"))
+                doc = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("runs")).to_numpy())
+                key, segment, start, count, copies = (x.to_numpy() for x in batch.column("runs").flatten().flatten())
+                for some in range(0, len(doc), 20_000):
+                    cut = slice(some, some + 20_000)
+                    first = symbols.first[doc[cut]] + start[cut]
+                    at, run = ranges(first, count[cut])
+                    window = range_hashes(symbols.hashes, at, at + length).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array(x) for x in (key[cut][run], segment[cut][run], at - first[run], window, copies[cut][run])), batch.column("doc_id").take(pa.array(doc[cut][run]))],
+                        names=["key", "segment", "place", "window", "copies", "doc_id"],
+                    )
+
+    def spans_of(batches):
+        for batch in batches:
+            run = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("marks")).to_numpy())
+            place, earliest = (x.to_numpy() for x in batch.column("marks").flatten().flatten())
+            doc, window = batch.column("doc_id").to_numpy()[run], batch.column("start").to_numpy()[run] + place
+            marked = earliest < doc if first_stays else np.ones(len(doc), bool)
+            spans = _merged(doc[marked], window[marked], window[marked] + length)
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in spans], names=["doc_id", "start", "end"])
+
+    runs = staged(texts.join(keys, "doc_id").mapInArrow(runs_of, "key bigint, segment bigint, doc_id bigint, start bigint, windows bigint"), "crowded")
+    distinct = runs.groupBy("key", "segment").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"), F.min("windows").alias("windows"), F.count(F.lit(1)).alias("copies")
+    )
+    chosen = distinct.groupBy("doc_id").agg(F.collect_list(F.struct("key", "segment", "start", "windows", "copies")).alias("runs"))
+    cut = texts.join(chosen, "doc_id").mapInArrow(windows_of, "key bigint, segment bigint, place bigint, window bigint, copies bigint, doc_id bigint")
+    windows = staged(cut, "windows")
+    again = windows.groupBy("key", "window").agg(F.sum("copies").alias("times"), F.min("doc_id").alias("earliest")).filter("times > 1")
+    marks = windows.join(again, ["key", "window"]).groupBy("key", "segment").agg(F.collect_list(F.struct("place", "earliest")).alias("marks"))
+    return runs.join(marks, ["key", "segment"]).select("doc_id", "start", "marks").mapInArrow(spans_of, "doc_id bigint, start bigint, end bigint")
+
+
 def repeated_spans(
     docs: DataFrame,
     read: Callable[[pa.Array], Symbols],
     find: Callable[[list[bytes], np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
     length: int,
     gram: int,
+    first_stays: bool,
+    anchor_rows: int = 4096,
 ) -> DataFrame:
     """``doc_id, spans``: what ``find`` marks, as merged (start, end) pairs of symbols.
 
     ``read`` turns a text column into symbols.  ``find`` gets a shard's distinct segments and,
     for every run, its segment number and document.  It returns the marked windows as two
-    arrays: the run and the window's place in it.
+    arrays: the run and the window's place in it.  With ``first_stays`` these are windows that a
+    document with a smaller id has, otherwise all that occur again.  Anchors that occur more
+    than ``anchor_rows`` times do not go to shards; their windows are counted.
     """
 
     def anchors(batches):
@@ -125,10 +189,16 @@ def repeated_spans(
 
     texts = docs.select("doc_id", "text").filter("text is not null")
     found = staged(texts.mapInArrow(anchors, "key bigint, doc_id bigint"), "anchors")
-    again = found.groupBy("key").count().filter("count > 1").select("key")
-    wanted = found.join(again, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    sent = texts.join(wanted, "doc_id").mapInArrow(segments, "key bigint, doc_id bigint, start bigint, segment binary")
+    counts = found.groupBy("key").count()
+    crowded = staged(counts.filter(F.col("count") > anchor_rows).select("key"), "crowded-anchors")
+    keys_of = lambda rows: rows.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    # Crowded anchors are few, as each stands for many rows; by broadcast, their rows stay where they are.
+    few = found.join(F.broadcast(crowded), "key", "left_anti").join(counts.filter(F.col("count").between(2, anchor_rows)).select("key"), "key")
+    sent = texts.join(keys_of(few), "doc_id").mapInArrow(segments, "key bigint, doc_id bigint, start bigint, segment binary")
     spans = staged(sent.repartition("key").sortWithinPartitions("key").mapInArrow(marks, "doc_id bigint, start bigint, end bigint"), "spans")
+    if not crowded.isEmpty():
+        many = keys_of(found.join(F.broadcast(crowded), "key"))
+        spans = spans.unionByName(staged(_crowded_spans(texts, many, read, length, gram, first_stays), "crowded-spans"))
     return spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 

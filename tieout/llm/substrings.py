@@ -103,7 +103,7 @@ def _find(length: int):
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 35, anchor_rows: int = 4096) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept_text`` to documents.
 
     A word is removed if it lies in a window of ``length`` consecutive words whose sequence
@@ -114,13 +114,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
 
     Null texts have no words and stay null.  ``doc_id`` must be unique and not null.
     Existing columns with the names added are replaced; others are kept.
+
+    Passages around a word sequence that occurs more than ``anchor_rows`` times are counted
+    by hash, without an automaton, so that no task gets all their copies.
     """
-    return _removed(docs, length).drop("kept_sha256")
+    return _removed(docs, length, anchor_rows).drop("kept_sha256")
 
 
-def _removed(docs: DataFrame, length: int) -> DataFrame:
+def _removed(docs: DataFrame, length: int, anchor_rows: int) -> DataFrame:
     base = docs.drop("n_words", "n_removed", "kept_text", "kept_sha256", "spans")
-    spans = repeated_spans(base, _read, _find(length), length, _GRAM)
+    spans = repeated_spans(base, _read, _find(length), length, _GRAM, first_stays=False, anchor_rows=anchor_rows)
     joined = base.join(spans, "doc_id", "left").select(*base.columns, "spans")
 
     def cut(batches):
@@ -146,6 +149,6 @@ def _removed(docs: DataFrame, length: int) -> DataFrame:
     return joined.mapInArrow(cut, schema_with(base, "n_words bigint, n_removed bigint, kept_text string, kept_sha256 string"))
 
 
-def passage_digests(docs: DataFrame, length: int = 35) -> DataFrame:
+def passage_digests(docs: DataFrame, length: int = 35, anchor_rows: int = 4096) -> DataFrame:
     """``doc_id, n_words, n_removed`` and the digest of the words that stay, joined by spaces."""
-    return _removed(docs.select("doc_id", "text"), length).select("doc_id", "n_words", "n_removed", "kept_sha256")
+    return _removed(docs.select("doc_id", "text"), length, anchor_rows).select("doc_id", "n_words", "n_removed", "kept_sha256")

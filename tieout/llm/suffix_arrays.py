@@ -130,7 +130,7 @@ def _find(length: int, part_bytes: int = 1_000_000):
     return run
 
 
-def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_earlier_strings(docs: DataFrame, length: int = 50, anchor_rows: int = 4096) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``spans`` and ``kept`` to documents.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``length`` bytes that also
@@ -141,9 +141,12 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Null texts count as empty.  ``doc_id`` must be unique and not null.  Existing columns
     with the names added are replaced; others are kept.
+
+    Strings around bytes that occur more than ``anchor_rows`` times are counted by hash,
+    without a suffix array, so that no task gets all their copies.
     """
     base = docs.drop("n_bytes", "n_removed", "spans", "kept")
-    spans = repeated_spans(base, _read, _find(length), length, _GRAM)
+    spans = repeated_spans(base, _read, _find(length), length, _GRAM, first_stays=True, anchor_rows=anchor_rows)
     joined = base.join(spans, "doc_id", "left").select(*base.columns, "spans")
 
     def cut(batches):
@@ -169,7 +172,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     return joined.mapInArrow(cut, schema_with(base, "n_bytes bigint, n_removed bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"))
 
 
-def string_digests(docs: DataFrame, length: int = 50) -> DataFrame:
+def string_digests(docs: DataFrame, length: int = 50, anchor_rows: int = 4096) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans`` and the digest of the bytes that stay."""
-    cut = remove_earlier_strings(docs.select("doc_id", "text"), length)
+    cut = remove_earlier_strings(docs.select("doc_id", "text"), length, anchor_rows)
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
