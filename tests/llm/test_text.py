@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tieout.llm import substrings
+from tieout.llm import minhash, substrings
 from tieout.llm.bpe import decode_ids, encode_texts
 from tieout.llm.language_id import identify_languages
 from tieout.llm.minhash import group_documents
@@ -66,6 +66,22 @@ def test_near_duplicate_groups(docs, corpus):
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in got.items()} == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_near_copies_in_many_blocks_are_sent_a_few_times(spark, monkeypatch):
+    sent = spark.sparkContext.accumulator(0)
+    shingle_sets = minhash.shingle_sets
+
+    def counted(column):
+        sent.add(len(column))
+        return shingle_sets(column)
+
+    monkeypatch.setattr(minhash, "shingle_sets", counted)
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*words[:i], "edited", *words[i + 1 :]])) for i in range(200)]
+    found = group_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), block_rows=20).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert sent.value <= 5 * len(rows)
+
+
 def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
     words = [f"w{i}" for i in range(104)]
     texts = [words, words[:94] + [f"v{i}" for i in range(10)]]  # 90 of 110 shingles are common: 0.82

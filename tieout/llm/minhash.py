@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import mix, range_hashes, slices, texts_of, word_hashes, words_of
@@ -67,14 +67,18 @@ def possible_links(one: np.ndarray, others: np.ndarray, least: float) -> np.ndar
     return estimate >= least - 4.5 * np.sqrt(least * (1 - least) / np.maximum(1, used))
 
 
-def _join_groups(n: int, possible, linked) -> np.ndarray:
-    """Label ``n`` items by linked groups; items that are in one group already are not compared."""
-    label = np.arange(n)
-    for i in range(1, n):
-        for j in possible(i):
+def _join_groups(label: np.ndarray, possible, linked) -> np.ndarray:
+    """Join linked groups; ``label`` has each item's group, named by its first item.
+
+    Items that are in one group already are not compared.
+    """
+    label = label.copy()
+    for i in range(1, len(label)):
+        others = np.flatnonzero(label[:i] != label[i])
+        for j in possible(i, others) if len(others) else ():
             if label[j] != label[i] and linked(i, j):
                 low, high = sorted((label[i], label[j]))
-                label[: i + 1][label[: i + 1] == high] = low
+                label[label == high] = low
     return label
 
 
@@ -130,7 +134,7 @@ def _verified(least: float):
         return 100 * common >= round(100 * least) * (len(one) + len(other) - common)
 
     def run(batches):
-        """Links that join documents whose full sets are similar enough."""
+        """Links that join documents whose full sets are similar enough, beyond the groups ``known``."""
         for table, bounds in whole_groups(batches, ["group", "one", "other"]):
             ids = table.column("id").to_numpy()
             a, b = [], []
@@ -139,12 +143,13 @@ def _verified(least: float):
                 sets = [s for part in slices(members) for s in shingle_sets(part.column("text"))]
                 registers = registers_of(sets)
 
-                def possible(i):
-                    near = np.flatnonzero(possible_links(registers[i], registers[:i], least))
+                def possible(i, others):
+                    near = others[possible_links(registers[i], registers[others], least)]
                     return near[np.argsort(-(registers[near] == registers[i]).sum(axis=1), kind="stable")]
 
-                label = _join_groups(len(sets), possible, lambda i, j: similar(sets[i], sets[j]))
-                moved = np.flatnonzero(label != np.arange(len(sets)))
+                _, first, known = np.unique(table.column("known").to_numpy()[start:end], return_index=True, return_inverse=True)
+                label = _join_groups(first[known], possible, lambda i, j: similar(sets[i], sets[j]))
+                moved = np.flatnonzero(label != first[known])
                 a += ids[start + moved].tolist()
                 b += ids[start + label[moved]].tolist()
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -152,6 +157,40 @@ def _verified(least: float):
     return run
 
 
+def _block(key: str, blocks: str, salt: int = 0) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(salt)), blocks).cast("int")
+
+
+def _compared(texts: DataFrame, dealt: DataFrame, least: float) -> DataFrame:
+    """Links found within each ``group, one, other`` that ``dealt`` sends documents to."""
+    met = texts.join(dealt, "id").repartition("group", "one", "other").sortWithinPartitions("group", "one", "other", "id")
+    return staged(met.select("group", "one", "other", "id", "known", "text").mapInArrow(_verified(least), "a bigint, b bigint"), "links")
+
+
+def _links_across(texts: DataFrame, large: DataFrame, links: DataFrame, least: float, block_rows: int) -> DataFrame:
+    """Links between the blocks of large groups, whose ``links`` within blocks are known.
+
+    Blocks dealt anew join what the first ones found, so that near copies of one text become
+    one component although each text is sent only once more.  Any two documents still apart
+    are then compared: one of them at least is outside its group's largest component, so
+    blocks of all documents meet blocks of those outside only.
+    """
+    again = _compared(texts, large.select("id", "group", _block("id", "blocks", 1).alias("one"), F.lit(0).alias("other"), F.col("id").alias("known")), least)
+    joined = connected_components(links.unionByName(again)).select("id", "component_id")
+    members = staged(large.join(joined, "id", "left").select("id", "group", "blocks", F.coalesce("component_id", "id").alias("known")), "members")
+    sizes = members.groupBy("group", "known").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("group").agg(F.max(F.struct("size", "known")).alias("largest"), F.sum("size").alias("all"))
+    apart = largest.filter("all > largest.size").select(
+        "group", F.col("largest.known").alias("main"), F.ceil((F.col("all") - F.col("largest.size")) / block_rows).cast("int").alias("outside")
+    )
+    left = members.join(apart, "group")
+    everyone = left.select("id", "group", _block("id", "blocks").alias("one"), F.explode(F.sequence(F.lit(0), F.col("outside") - 1)).alias("other"), "known")
+    outside = left.filter("known != main").select(
+        "id", "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("one"), _block("id", "outside", 2).alias("other"), "known"
+    )
+    return again.unionByName(_compared(texts, everyone.unionByName(outside).distinct(), least))
+
+
 def group_documents(docs: DataFrame, least: float = 0.85, block_rows: int = 4096) -> DataFrame:
     """Near-duplicate groups: ``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -161,7 +200,7 @@ def group_documents(docs: DataFrame, least: float = 0.85, block_rows: int = 4096
     no shingles and stay alone.  ``doc_id`` must not be null; other columns are ignored.
 
     Documents with equal sets are represented by one of them.  Candidate groups of more than
-    ``block_rows`` representatives are compared in pairs of blocks.
+    ``block_rows`` representatives are compared in blocks, see ``_links_across``.
     """
     sketches = staged(docs.select("doc_id", "text").mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, digest binary, registers binary"), "sketches")
     equal = sketches.filter("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("registers").alias("registers"))
@@ -172,13 +211,12 @@ def group_documents(docs: DataFrame, least: float = 0.85, block_rows: int = 4096
     candidates = staged(met.select("key", "id", "registers").mapInArrow(_candidates(least), "a bigint, b bigint").distinct(), "candidates")
     groups = connected_components(candidates).select("id", F.col("component_id").alias("group"))
     blocks = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
-    dealt = groups.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(dealt, "id")
-    pairs = texts.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "group", F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other"), "id", "text"
-    )
-    compared = pairs.repartition("group", "one", "other").sortWithinPartitions("group", "one", "other", "id")
-    links = staged(compared.mapInArrow(_verified(least), "a bigint, b bigint").distinct(), "links")
+    dealt = staged(groups.join(blocks, "group"), "groups")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    links = _compared(texts, dealt.select("id", "group", _block("id", "blocks").alias("one"), F.lit(0).alias("other"), F.col("id").alias("known")), least)
+    large = dealt.filter("blocks > 1")
+    if not large.isEmpty():
+        links = links.unionByName(_links_across(texts, large, links, least, block_rows))
     components = connected_components(links)
     found = equal.join(components, "id", "left").select("digest", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
     return (
