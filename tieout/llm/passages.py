@@ -134,7 +134,8 @@ def _crowded_spans(texts: DataFrame, keys: DataFrame, read: Callable[[pa.Array],
     windows = staged(cut, "windows")
     again = windows.groupBy("key", "window").agg(F.sum("copies").alias("times"), F.min("doc_id").alias("earliest")).filter("times > 1")
     marks = windows.join(again, ["key", "window"]).groupBy("key", "segment").agg(F.collect_list(F.struct("place", "earliest")).alias("marks"))
-    return runs.join(marks, ["key", "segment"]).select("doc_id", "start", "marks").mapInArrow(spans_of, "doc_id bigint, start bigint, end bigint")
+    # Written first, so that the join below can split a segment with very many runs.
+    return runs.join(staged(marks, "marks"), ["key", "segment"]).select("doc_id", "start", "marks").mapInArrow(spans_of, "doc_id bigint, start bigint, end bigint")
 
 
 def repeated_spans(
