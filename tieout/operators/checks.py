@@ -79,50 +79,50 @@ def untied_customers(summary: DataFrame, detail: DataFrame, tolerance: Decimal =
     )
 
 
-def ar_metrics(inp: ArInputs, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """One row per snapshot with every figure the six AR checks need."""
-    detail_sum = inp.detail.groupBy(*SNAP).agg(_sum("open_balance").alias("computed"))
-    by_bucket = inp.detail.filter(F.col("bucket").isNotNull()).groupBy(*SNAP).agg(
+def ar_metrics(inp: ArInputs, tolerance: Decimal = TOLERANCE, keys: list[str] = SNAP) -> DataFrame:
+    """One row per snapshot (or other ``keys``) with every figure the six AR checks need."""
+    detail_sum = inp.detail.groupBy(*keys).agg(_sum("open_balance").alias("computed"))
+    by_bucket = inp.detail.filter(F.col("bucket").isNotNull()).groupBy(*keys).agg(
         _sum("open_balance").alias("bucket_sum"),
         *[_sum(F.when(F.col("bucket") == b, F.col("open_balance"))).alias(f"d_{f}") for b, f in zip(BUCKETS, SUMMARY_FIELDS)],
     )
-    summary_b = inp.summary.groupBy(*SNAP).agg(*[_sum(f).alias(f"s_{f}") for f in SUMMARY_FIELDS])
-    keys = SNAP + ["customer_key", "num"]
-    reduced = inp.detail.groupBy(*keys).agg(F.max_by("open_balance", "row_idx").alias("open_balance"))
-    open_keys = inp.open_items.select(*keys).distinct().withColumn("_open", F.lit(True))
-    matched = reduced.join(open_keys, keys, "left")
-    gap = matched.groupBy(*SNAP).agg(
+    summary_b = inp.summary.groupBy(*keys).agg(*[_sum(f).alias(f"s_{f}") for f in SUMMARY_FIELDS])
+    items = keys + ["customer_key", "num"]
+    reduced = inp.detail.groupBy(*items).agg(F.max_by("open_balance", "row_idx").alias("open_balance"))
+    open_keys = inp.open_items.select(*items).distinct().withColumn("_open", F.lit(True))
+    matched = reduced.join(open_keys, items, "left")
+    gap = matched.groupBy(*keys).agg(
         _sum("open_balance").alias("dedup_detail"),
         _sum(F.when(F.col("_open").isNull(), F.col("open_balance"))).alias("post_period"),
         F.count_if(F.col("_open").isNull()).alias("post_period_count"),
     )
-    oi_sum = inp.open_items.groupBy(*SNAP).agg(_sum("open_balance").alias("oi_item_sum"))
-    per_customer_detail = inp.detail.groupBy(*SNAP, "customer_key").agg(_sum("open_balance").alias("cust_detail"))
+    oi_sum = inp.open_items.groupBy(*keys).agg(_sum("open_balance").alias("oi_item_sum"))
+    per_customer_detail = inp.detail.groupBy(*keys, "customer_key").agg(_sum("open_balance").alias("cust_detail"))
     per_customer = (
-        inp.summary.select(*SNAP, "customer_key", "total")
-        .join(per_customer_detail, SNAP + ["customer_key"], "left")
-        .groupBy(*SNAP)
+        inp.summary.select(*keys, "customer_key", "total")
+        .join(per_customer_detail, keys + ["customer_key"], "left")
+        .groupBy(*keys)
         .agg(F.count_if(~_ties(F.col("total"), F.coalesce("cust_detail", zero()), tolerance)).alias("mismatches"))
     )
     m = inp.snapshots
     for part in [
-        inp.control.select(*SNAP, F.col("amount").alias("control")),
+        inp.control.select(*keys, F.col("amount").alias("control")),
         detail_sum,
-        inp.cbd_total.select(*SNAP, F.col("amount").alias("cbd_total")),
-        inp.detail_printed.select(*SNAP, F.col("amount").alias("detail_printed")),
+        inp.cbd_total.select(*keys, F.col("amount").alias("cbd_total")),
+        inp.detail_printed.select(*keys, F.col("amount").alias("detail_printed")),
         by_bucket,
         summary_b,
         gap,
         oi_sum,
-        inp.oi_printed.select(*SNAP, F.col("amount").alias("oi_printed")),
+        inp.oi_printed.select(*keys, F.col("amount").alias("oi_printed")),
         per_customer,
     ]:
-        m = m.join(part, SNAP, "left")
+        m = m.join(part, keys, "left")
     return m
 
 
 def ar_checks(metrics: DataFrame, tolerance: Decimal = TOLERANCE, missing_fails_all: bool = False,
-              missing_detail: str = "missing_report") -> DataFrame:
+              missing_detail: str = "missing_report", keys: list[str] = SNAP) -> DataFrame:
     """Six check rows per snapshot, in gate order, with the verdict.
 
     With ``missing_fails_all`` a snapshot lacking its summary, detail or open
@@ -191,7 +191,7 @@ def ar_checks(metrics: DataFrame, tolerance: Decimal = TOLERANCE, missing_fails_
             )
         )
     exploded = metrics.select(
-        *SNAP,
+        *keys,
         control.alias("control"),
         computed.alias("computed"),
         F.col("cbd_total"),

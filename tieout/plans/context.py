@@ -18,11 +18,11 @@ from tieout.sources.csv_grid import csv_cell_grid
 from tieout.sources.decoding import decode_files
 from tieout.sources.discovery import discover_reports, missing_reports, needle_table
 from tieout.sources.landing import Landing
-from tieout.sources.xlsx_grid import xlsx_sheet_rows
+from tieout.sources.xlsx_grid import UNREADABLE_ROW, read_workbooks
 from tieout.session import fresh_folder
 
 KEEP = ["tenant_id", "as_of_date", "report_type"]
-LANDING_TABLES = ["report_files", "tenant_directory", "account_roles", "txn_rules"]
+LANDING_TABLES = ["report_files", "resent_files", "tenant_directory", "account_roles", "txn_rules"]
 _SHARED: dict = {}
 
 
@@ -40,16 +40,17 @@ def _tables_version(spark: SparkSession, folder: str) -> tuple:
     return tuple(out)
 
 
-def shared_close(spark: SparkSession, folder: str) -> "Close":
-    """The one ``Close`` of a landing folder within a Spark application.
+def shared_close(spark: SparkSession, folder: str, kind: type["Close"] | None = None) -> "Close":
+    """The one ``Close`` (or other ``kind`` of it) of a landing folder within a Spark application.
 
     Queries over the same, unchanged folder reuse its staged parse (the
     files are read and flattened once per application); a change to any
     landing table gives a new one.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), _tables_version(spark, folder))
+    kind = kind or Close
+    key = (kind, spark.sparkContext.applicationId, folder.rstrip("/"), _tables_version(spark, folder))
     if key not in _SHARED:
-        _SHARED[key] = Close(spark, folder)
+        _SHARED[key] = kind(spark, folder)
     return _SHARED[key]
 
 
@@ -140,11 +141,20 @@ class Close:
         return self._staged("csv_grid", csv_cell_grid(self.decoded, keep=KEEP), partition_by="report_type")
 
     @cached_property
-    def sheet_rows(self) -> DataFrame:
+    def _every_sheet_row(self) -> DataFrame:
         books = self.chosen_files.filter(F.col("report_type").isin(*CASH_TYPES))
-        rows = xlsx_sheet_rows(books.dropDuplicates(["path"]))
+        rows = read_workbooks(books.dropDuplicates(["path"]))
         return self._staged("sheet_rows", rows.join(books.select("path", *KEEP), on="path", how="inner"), partition_by="report_type")
 
+    @property
+    def sheet_rows(self) -> DataFrame:
+        """Rows of the chosen workbooks that can be read."""
+        return self._every_sheet_row.filter(F.col("row_idx") != UNREADABLE_ROW)
+
+    @property
+    def unreadable_workbooks(self) -> DataFrame:
+        return self._every_sheet_row.filter(F.col("row_idx") == UNREADABLE_ROW).select("path").distinct()
+
     # --- CSV reports --------------------------------------------------------------------
     @cached_property
     def summary_rows(self) -> DataFrame:

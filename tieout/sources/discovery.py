@@ -27,6 +27,24 @@ def file_extension(file_name) -> F.Column:
     return F.lower(F.regexp_extract(file_name, r"\.([^.]*)$", 1))
 
 
+def report_type_of(file_name) -> F.Column:
+    """The one report type of a file by its name, or null.
+
+    Unlike the choice of one file per report, every file has one type here: that of the first
+    rule whose needles all occur, rules with more needles first.  So a workbook named 'general
+    ledger' in full is a ledger, whatever else its name holds, while 'bs' comes before 'gl'.
+    """
+    name, extension = F.lower(file_name), file_extension(file_name)
+    rules = sorted(REPORT_NEEDLES, key=lambda rule: -len(rule[3]))
+    out = F.lit(None).cast("string")
+    for report_type, ending, _, needles in reversed(rules):
+        fits = extension == ending
+        for needle in needles:
+            fits &= F.contains(name, F.lit(needle))
+        out = F.when(fits, F.lit(report_type)).otherwise(out)
+    return out
+
+
 def discover_reports(file_meta: DataFrame, needles: DataFrame) -> DataFrame:
     """One chosen file per snapshot and report type.
 

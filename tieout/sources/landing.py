@@ -1,7 +1,8 @@
 """The landing zone and its companion tables, read from one folder of Parquet tables.
 
 ``report_files`` holds one row per landed file (path, tenant, as-of date,
-name, arrival time, size and raw bytes).  ``tenant_directory`` lists tenants,
+name, arrival time, size and raw bytes); ``resent_files``, where there is
+one, holds files sent again later in the same columns.  ``tenant_directory`` lists tenants,
 ``account_roles`` maps account numbers to roles and ``txn_rules`` maps
 transaction types to their allowed sign.
 """
@@ -16,6 +17,12 @@ from pyspark.sql import functions as F
 FILE_META_COLUMNS = ["path", "tenant_id", "as_of_date", "file_name", "received_at", "size_bytes"]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on any file system that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 @dataclass(frozen=True)
 class Landing:
     """Lazily read tables of one landing folder."""
@@ -35,6 +42,12 @@ class Landing:
         """
         return self.table("report_files").withColumn("received_at", F.col("received_at").cast("timestamp"))
 
+    def resent_files(self) -> DataFrame:
+        """Files sent again after a month-end was handed in; none where the table is absent."""
+        if not exists(self.spark, f"{self.folder.rstrip('/')}/resent_files.parquet"):
+            return self.files().limit(0)
+        return self.table("resent_files").withColumn("received_at", F.col("received_at").cast("timestamp"))
+
     def file_meta(self) -> DataFrame:
         """Every landed file without its bytes (the scan reads no content)."""
         return self.files().select(*FILE_META_COLUMNS)

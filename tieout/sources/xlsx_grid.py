@@ -175,6 +175,8 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
+# Row number that stands for a workbook that cannot be read.
+UNREADABLE_ROW = -1
 # What damaged, encrypted or unsupported archives and sheets raise.
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, RuntimeError, NotImplementedError, ET.ParseError, LookupError, ValueError, EOFError, OSError)
 
@@ -187,7 +189,7 @@ def _rows_of_batches(batches):
                 for r, c, kind, value in sheet_cells(content.as_py() or b""):
                     by_row.setdefault(r, {})[c] = (kind, value)
             except _UNREADABLE:
-                continue
+                by_row = {UNREADABLE_ROW: {}}
             rows = sorted(by_row)
             cells = [[{"col_idx": c, "kind": k, "value": v} for c, (k, v) in sorted(by_row[r].items())] for r in rows]
             yield pa.RecordBatch.from_arrays(
@@ -198,6 +200,11 @@ def _rows_of_batches(batches):
 
 def xlsx_sheet_rows(workbooks: DataFrame) -> DataFrame:
     """One row per non-empty sheet row: ``cells`` holds its typed cells by column."""
+    return read_workbooks(workbooks).filter(F.col("row_idx") != UNREADABLE_ROW)
+
+
+def read_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Sheet rows, and one row numbered ``UNREADABLE_ROW`` for each workbook that cannot be read."""
     return workbooks.select("path", "content").mapInArrow(_rows_of_batches, SHEET_ROW_SCHEMA)
 
 
