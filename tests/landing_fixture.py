@@ -185,13 +185,15 @@ def snapshot_files(tenant=TENANT, as_of=AS_OF, detail=DETAIL, summary=SUMMARY, o
     return rows
 
 
-def write_landing(folder: str, rows: list[dict], tenants: list[str] | None = None) -> str:
+def write_landing(folder: str, rows: list[dict], tenants: list[str] | None = None, resent: list[dict] | None = None) -> str:
     os.makedirs(folder, exist_ok=True)
     files_schema = pa.schema([
         ("path", pa.string()), ("tenant_id", pa.string()), ("as_of_date", pa.date32()), ("file_name", pa.string()),
         ("received_at", pa.timestamp("us")), ("size_bytes", pa.int64()), ("content", pa.binary()),
     ])
     pq.write_table(pa.Table.from_pylist(rows, files_schema), f"{folder}/report_files.parquet")
+    if resent is not None:
+        pq.write_table(pa.Table.from_pylist(resent, files_schema), f"{folder}/resent_files.parquet")
     tenants = tenants or sorted({r["tenant_id"] for r in rows})
     pq.write_table(pa.Table.from_pylist(
         [{"tenant_id": t, "company_name": t.upper(), "onboarded_at": dt.datetime(2024, 1, 1), "time_zone": None} for t in tenants],

@@ -16,17 +16,19 @@ _SIGNED = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
 def to_money(exact: Column) -> Column:
     """Narrow an exact decimal to the stored money type (null on overflow).
 
-    Digits beyond the fourth decimal do not fit.  An amount that has some must not become
-    whole cents by losing them, so its fourth decimal then moves by one towards them.
+    Digits beyond the fourth decimal do not fit and are left off, never rounded into the others.
+    ``has_sub_cent`` of the exact decimal tells that there were some.
     """
-    narrow = exact.try_cast(MONEY)
-    step = F.when(exact > narrow, F.lit("0.0001").cast(MONEY)).otherwise(F.lit("-0.0001").cast(MONEY))
-    lost = (exact != narrow) & (narrow == F.round(narrow, 2))
-    return F.when(lost, (narrow + step).try_cast(MONEY)).otherwise(narrow)
+    whole = F.floor(F.abs(exact), F.lit(4)).try_cast(MONEY)
+    return F.when(exact < 0, -whole).otherwise(whole)
+
+
+def _finer(exact: Column) -> Column:
+    return F.coalesce(has_sub_cent(exact), F.lit(False)).alias("sub_cent")
 
 
 def money_cell(text: Column) -> Column:
-    """Parse export money text into ``struct<value, blank, rejected>``.
+    """Parse export money text into ``struct<value, blank, rejected, sub_cent>``.
 
     White space is stripped and every comma removed; '(x)' means -x and a
     leading '-' is kept.  The rest must be digits with at most one '.', so
@@ -43,11 +45,11 @@ def money_cell(text: Column) -> Column:
     )
     value = to_money(exact)
     rejected = ~blank & value.isNull()
-    return F.struct(value.alias("value"), blank.alias("blank"), rejected.alias("rejected"))
+    return F.struct(value.alias("value"), blank.alias("blank"), rejected.alias("rejected"), _finer(exact))
 
 
 def cell_money(kind: Column, value: Column, mode: str) -> Column:
-    """Parse a typed workbook cell into ``struct<value, rejected>``.
+    """Parse a typed workbook cell into ``struct<value, rejected, sub_cent>``.
 
     Number cells give their stored number exactly; booleans, dates and
     formulas give null.  Text gives null in ledger mode ('gl'); in sheet mode
@@ -66,7 +68,7 @@ def cell_money(kind: Column, value: Column, mode: str) -> Column:
         rejected = is_text & (text != "") & text_exact.isNull()
     money = to_money(exact)
     rejected = rejected | (exact.isNotNull() & money.isNull())
-    return F.struct(F.when(~rejected, money).alias("value"), rejected.alias("rejected"))
+    return F.struct(F.when(~rejected, money).alias("value"), rejected.alias("rejected"), _finer(exact))
 
 
 def has_sub_cent(amount: Column) -> Column:

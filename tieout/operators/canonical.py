@@ -12,6 +12,7 @@ so ids repeat across runs.
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,6 @@ from tieout.config import (
     SUMMARY_FIELDS,
     TOTAL_BUCKET,
 )
-from tieout.functions import has_sub_cent
 from tieout.operators import quality, totals
 
 SNAP = ["tenant_id", "as_of_date"]
@@ -107,6 +107,25 @@ def chosen_fingerprints(c, types: list[str]) -> DataFrame:
     )
 
 
+def registry_entries(c) -> DataFrame:
+    """The registry entry of every distinct content among a tenant's chosen files.
+
+    The first file by arrival, then path, describes the content; later copies leave the entry as it is.
+    Entries do not depend on whether a snapshot's rows are loaded.
+    """
+    first = chosen_fingerprints(c, AR_TYPES + CASH_TYPES).groupBy("tenant_id", "sha256").agg(
+        F.min(F.struct("received_at", "path", "report_type", "file_name", "as_of_date", "detected_encoding")).alias("f")
+    )
+    file = ["path", "report_type"]
+    parts = [(c.summary, 6), (c.detail, 1), (c.open_invoices, 1), (c.endings, 1), (c.bs_accounts, 1), (c.gl_headers.filter("is_cash"), 1)]
+    counts = [df.groupBy(*file).agg((F.count(F.lit(1)) * times).cast("int").alias("row_count")) for df, times in parts]
+    return first.select("tenant_id", "sha256", "f.*").join(reduce(DataFrame.unionByName, counts), file, "left").select(
+        batch_id(F.col("tenant_id"), F.col("sha256")).alias("batch_id"), "tenant_id", "sha256", F.col("file_name").alias("filename"), "report_type",
+        "as_of_date", "received_at", "detected_encoding", F.coalesce("row_count", F.lit(0)).alias("row_count"), F.lit(0).alias("quarantine_count"),
+        F.lit("loaded").alias("status"),
+    )
+
+
 def first_rule(reasons: DataFrame, order: list[str]) -> DataFrame:
     """Per snapshot, the first refusal rule in the given order."""
     rank = F.array_position(F.array(*[F.lit(r) for r in order]), F.col("rule"))
@@ -165,7 +184,7 @@ def snapshot_outcomes(decided: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 # --- AR ----------------------------------------------------------------------------------------
 
-AR_RULE_ORDER = ["missing_report", "quarantined_file", "money_precision", "unmapped_txn_type", "sign_violation"]
+AR_RULE_ORDER = ["missing_report", "quarantined_file", "money_precision", "unmapped_txn_type", "sign_violation", "constraint"]
 
 
 def _ledger_items(c) -> DataFrame:
@@ -209,7 +228,8 @@ def ar_refusals(c) -> DataFrame:
     precision = quality.cent_precision_audit(c, AR_TYPES).select(*SNAP, F.lit("money_precision").alias("rule"))
     directed = _ledger_items(c)
     signs = directed.filter(F.col("rule").isNotNull()).select(*SNAP, "rule")
-    return missing.unionByName(quarantined).unionByName(precision).unionByName(signs).distinct()
+    constraints = ar_constraint_violations(c, directed).select(*SNAP, F.lit("constraint").alias("rule"))
+    return missing.unionByName(quarantined).unionByName(precision).unionByName(signs).unionByName(constraints).distinct()
 
 
 def plan_ar_load(c, store: Canonical, run_id: str, stage=None) -> tuple[DataFrame, DataFrame, Canonical]:

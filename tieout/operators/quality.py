@@ -33,7 +33,7 @@ from tieout.config import (
     SUMMARY_FIELDS,
     SUMMARY_WIDE_COLUMNS,
 )
-from tieout.functions import account_label_parts, cell, cell_money, clean_date, customer_key, date_rejected, has_sub_cent, money_cell
+from tieout.functions import account_label_parts, cell, cell_money, clean_date, customer_key, date_rejected, money_cell
 
 SNAP = ["tenant_id", "as_of_date"]
 # Rule tables are tiny and fixed; refuse to broadcast one that is not.
@@ -146,29 +146,32 @@ def account_labels(sheet_rows: DataFrame) -> DataFrame:
 def cent_precision_audit(c, types: list[str] = AR_TYPES + CASH_TYPES) -> DataFrame:
     """Every parsed amount that is not a whole number of cents (never rounded here).
 
-    Only the files of the sides that ``types`` belong to are parsed.
+    The classified rows tell, from the amount as the file has it.  Only the files of the sides
+    that ``types`` belong to are parsed.
     """
     base = ["tenant_id", "as_of_date", "report_type", "path", "row_idx"]
 
     def field(df, name, column):
-        return df.select(*base, F.lit(name).alias("field"), F.col(column).alias("value"))
+        return df.filter("sub_cent").select(*base, F.lit(name).alias("field"), F.col(column).alias("value"))
 
+    good = F.col("rule").isNull()
     parts = []
     if set(types) & set(AR_TYPES):
-        amounts = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in SUMMARY_FIELDS + ["total"]])
+        parsed = [F.col("amounts")[i]["m"] for i in range(len(SUMMARY_FIELDS) + 1)]
+        amounts = [F.struct(F.lit(f).alias("field"), m["value"].alias("value"), m["sub_cent"].alias("sub_cent")) for f, m in zip([*SUMMARY_FIELDS, "total"], parsed)]
         parts += [
-            c.summary.select(*base, F.inline(amounts)),
-            field(c.detail, "open_balance", "open_balance"),
-            field(c.open_invoices, "open_balance", "open_balance"),
+            c.summary_rows.filter((F.col("kind") == "customer") & good).select(*base, F.inline(F.array(*amounts))).filter("sub_cent").drop("sub_cent"),
+            field(c.detail_rows.filter((F.col("kind") == "item") & good), "open_balance", "open_balance"),
+            field(c.oi_rows.filter((F.col("kind") == "item") & good), "open_balance", "open_balance"),
             field(c.endings, "ending", "amount"),
-            field(c.summary_rows.filter((F.col("kind") == "grand") & F.col("rule").isNull()), "printed_total", "grand_total"),
+            field(c.summary_rows.filter((F.col("kind") == "grand") & good), "printed_total", "grand_total"),
         ]
         for df in (c.detail_rows, c.oi_rows, c.cbd_rows):
-            parts.append(field(df.filter(F.col("kind").isin("subtotal", "grand") & F.col("rule").isNull()), "printed_total", "open_balance"))
+            parts.append(field(df.filter(F.col("kind").isin("subtotal", "grand") & good), "printed_total", "open_balance"))
     if set(types) & set(CASH_TYPES):
         parts += [field(c.bs_accounts, "amount", "amount"), field(c.gl_headers, "opening", "opening"), field(c.gl_transactions, "amount", "amount")]
     every = reduce(DataFrame.unionByName, parts).filter(F.col("report_type").isin(*types))
-    return every.filter(F.col("value").isNotNull() & has_sub_cent(F.col("value"))).withColumn("rule", F.lit("money_precision"))
+    return every.filter(F.col("value").isNotNull()).withColumn("rule", F.lit("money_precision"))
 
 
 # --- row rules -------------------------------------------------------------------------------

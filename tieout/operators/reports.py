@@ -94,6 +94,7 @@ def classify_aging_detail(grid: DataFrame) -> DataFrame:
         F.col("bal.value").alias("open_balance"),
         F.when(F.col("kind") == "subtotal", F.substr(F.col("c0"), F.lit(7))).alias("total_label"),
         F.col("bal.blank").alias("amount_blank"),
+        F.col("bal.sub_cent").alias("sub_cent"),
         F.when(F.col("kind").isin("subtotal", "grand", "item"), F.lit(c["balance"])).alias("money_col"),
         F.when(F.col("kind").isin("subtotal", "grand", "item"), cell(cells, c["balance"])).alias("money_raw"),
         F.when((F.col("kind") == "subtotal") & F.col("bal.rejected"), F.lit("detail_total_parse"))
@@ -145,6 +146,7 @@ def classify_open_invoices(grid: DataFrame) -> DataFrame:
         F.col("bal.value").alias("open_balance"),
         F.when(F.col("kind") == "subtotal", customer_key(F.substr(F.col("name"), F.lit(7)))).alias("total_label"),
         F.col("bal.blank").alias("amount_blank"),
+        F.col("bal.sub_cent").alias("sub_cent"),
         F.when(F.col("kind").isin("subtotal", "grand", "item"), F.lit(c["balance"])).alias("money_col"),
         F.when(F.col("kind").isin("subtotal", "grand", "item"), cell(cells, c["balance"])).alias("money_raw"),
         F.when((F.col("kind") == "grand") & F.col("bal.rejected"), F.lit("oi_grand_parse"))
@@ -180,6 +182,7 @@ def classify_customer_balance_detail(grid: DataFrame) -> DataFrame:
         F.when(kind == "subtotal", customer_key(label)).alias("total_label"),
         balance["value"].alias("open_balance"),
         balance["blank"].alias("amount_blank"),
+        balance["sub_cent"].alias("sub_cent"),
         cell(cells, c["amount"]).alias("amount_raw"),
         cell(cells, c["balance"]).alias("balance_raw"),
         F.when((kind == "grand") & balance["rejected"], F.lit("cbd_grand_parse"))
@@ -230,6 +233,7 @@ def classify_aging_summary(grid: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "customer", customer_key(F.col("head"))).alias("customer_key"),
         *[F.coalesce(v, F.lit(0).cast(MONEY)).alias(f) for f, v in values.items()],
         F.col("grand.value").alias("grand_total"),
+        F.coalesce("grand.sub_cent", F.lit(False)).alias("sub_cent"),
         F.when((F.col("kind") == "grand") & F.col("grand.rejected"), F.lit("summary_grand_parse"))
         .when(F.col("kind") == "shape", F.lit("summary_row_shape"))
         .when((F.col("kind") == "customer") & bad_amount, F.lit("summary_row_parse"))
@@ -262,6 +266,7 @@ def customer_endings(classified_cbd: DataFrame) -> DataFrame:
     subtotals = classified_cbd.filter((F.col("kind") == "subtotal") & F.col("rule").isNull())
     return subtotals.groupBy(*FILE_KEYS, F.col("total_label").alias("customer_key")).agg(
         F.max_by(F.coalesce("open_balance", F.lit(0).cast(MONEY)), "row_idx").alias("amount"),
+        F.max_by("sub_cent", "row_idx").alias("sub_cent"),
         F.max("row_idx").alias("row_idx"),
         F.max_by("customer_raw", "row_idx").alias("customer_raw"),
     )

@@ -55,12 +55,13 @@ def classify_balance_sheet(rows: DataFrame) -> DataFrame:
         *FILE_KEYS, "row_idx", "cells",
         label.alias("label"), number.alias("account_number"), name.alias("account_name"),
         money["value"].alias("amount"), F.coalesce(money["rejected"], F.lit(False)).alias("rejected"),
+        F.coalesce(money["sub_cent"], F.lit(False)).alias("sub_cent"),
     )
     is_leaf = F.col("account_number").isNotNull() & F.col("amount").isNotNull()
     opens_group = F.col("account_number").isNull() & ~F.col("label").startswith("Total") & F.col("amount").isNull()
     group = F.last(F.when(opens_group, F.col("label")), ignorenulls=True).over(_file_window())
     return base.select(
-        *FILE_KEYS, "row_idx", "cells", "label", "account_number", "account_name", "amount",
+        *FILE_KEYS, "row_idx", "cells", "label", "account_number", "account_name", "amount", "sub_cent",
         is_leaf.alias("is_leaf"),
         F.coalesce(group, F.lit("?")).alias("group_label"),
         F.when(F.col("rejected"), F.lit("bs_amount_parse")).alias("rule"),
@@ -72,7 +73,7 @@ def classify_balance_sheet(rows: DataFrame) -> DataFrame:
 def balance_sheet_accounts(classified: DataFrame) -> DataFrame:
     """Leaf accounts of each Balance Sheet with number, name, amount and group."""
     return classified.filter("is_leaf").select(
-        *FILE_KEYS, "row_idx", "account_number", "account_name", "amount", "group_label"
+        *FILE_KEYS, "row_idx", "account_number", "account_name", "amount", "sub_cent", "group_label"
     )
 
 
@@ -103,8 +104,9 @@ def classify_general_ledger(rows: DataFrame, account_roles: DataFrame) -> DataFr
     account_text = _text_at(cells, c["account"])
     number, name = account_label_parts(account_text)
     opening_cell = _at(cells, c["balance"])
-    opening = F.coalesce(cell_money(opening_cell["kind"], opening_cell["value"], "gl")["value"], F.lit(0).cast(MONEY))
+    opening = cell_money(opening_cell["kind"], opening_cell["value"], "gl")
     amount_cell = _at(cells, c["amount"])
+    amount = cell_money(amount_cell["kind"], amount_cell["value"], "gl")
     date_cell = _at(cells, c["date"])
     txn_date = (
         F.when(date_cell["kind"] == "date", F.try_to_date(date_cell["value"]))
@@ -117,11 +119,12 @@ def classify_general_ledger(rows: DataFrame, account_roles: DataFrame) -> DataFr
         *FILE_KEYS, "row_idx", "cells",
         number.alias("account_number"), name.alias("account_name"),
         F.coalesce(strip_ws(account_text), F.lit("")).startswith("Total").alias("closes"),
-        opening.alias("opening"),
+        F.coalesce(opening["value"], F.lit(0).cast(MONEY)).alias("opening"),
         _text_at(cells, c["type"]).alias("txn_type"),
         txn_date.alias("txn_date"),
         _at(cells, c["name"])["value"].alias("name"),
-        F.when(amount_cell["kind"] == "number", cell_money(amount_cell["kind"], amount_cell["value"], "gl")["value"]).alias("amount"),
+        F.when(amount_cell["kind"] == "number", amount["value"]).alias("amount"),
+        F.coalesce(F.when(number.isNotNull(), opening["sub_cent"]).otherwise(amount["sub_cent"]), F.lit(False)).alias("sub_cent"),
     )
     base = base.join(cash_numbers, base.account_number == cash_numbers._cash_number, "left").drop("_cash_number")
     base = base.withColumn("is_cash", F.col("account_number").isNotNull() & F.coalesce("_is_cash", F.lit(False))).drop("_is_cash")
@@ -137,8 +140,8 @@ def gl_account_headers(classified: DataFrame) -> DataFrame:
     """Every account header per ledger; when a number repeats, the last header wins."""
     headers = classified.filter(F.col("account_number").isNotNull())
     return headers.groupBy(*FILE_KEYS, "account_number").agg(
-        F.max_by(F.struct("account_name", "opening", "is_cash", "row_idx"), "row_idx").alias("h")
-    ).select(*FILE_KEYS, "account_number", "h.account_name", "h.opening", "h.is_cash", "h.row_idx")
+        F.max_by(F.struct("account_name", "opening", "is_cash", "row_idx", "sub_cent"), "row_idx").alias("h")
+    ).select(*FILE_KEYS, "account_number", "h.account_name", "h.opening", "h.is_cash", "h.row_idx", "h.sub_cent")
 
 
 def gl_cash_transactions(classified: DataFrame) -> DataFrame:
@@ -151,5 +154,5 @@ def gl_cash_transactions(classified: DataFrame) -> DataFrame:
         *FILE_KEYS, "row_idx",
         F.col("block")["acct"].alias("account_number"),
         F.col("block")["header_row"].alias("header_row"),
-        "txn_type", "txn_date", "name", "amount",
+        "txn_type", "txn_date", "name", "amount", "sub_cent",
     )

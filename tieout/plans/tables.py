@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tieout.config import AGING_DETAIL, AGING_SUMMARY, CUSTOMER_BALANCE_DETAIL, DECREASE, GENERAL_LEDGER, INCREASE, MONEY, OPEN_INVOICES
 from tieout.functions import has_sub_cent
 from tieout.operators import canonical as cn
-from tieout.operators import marts
+from tieout.operators import contracts, marts
 from tieout.operators.totals import zero
 from tieout.plans import files as file_queries
 from tieout.plans.context import Close, shared_close
@@ -36,7 +36,7 @@ from tieout.streaming.intake import register_arrivals
 SNAP = ["tenant_id", "as_of_date"]
 
 
-def _first_load(spark, folder):
+def first_load(spark, folder):
     """The load of the folder into an empty store, planned once per folder."""
     c = shared_close(spark, folder)
     if not hasattr(c, "_first_load"):
@@ -51,20 +51,22 @@ def _batches_of(canon, types):
 # --- registry and loaded rows ------------------------------------------------------------------
 
 def register_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch registry after a first load: one row per tenant and loaded content."""
-    _, ld = _first_load(spark, folder)
-    return ld.new.batches.drop("run_id")
+    """The batch registry: one entry per tenant and distinct content among the chosen files."""
+    c = shared_close(spark, folder)
+    if not hasattr(c, "_registry"):
+        c._registry = c._staged("registry", cn.registry_entries(c))
+    return c._registry
 
 
 def conform_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension: first sighting of each key gives raw name and terms."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return ld.new_ar.customers.select("tenant_id", "customer_key", "customer_id", "raw_name", "terms")
 
 
 def unpivot_aging_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Six snapshot rows per customer row of each loaded Aging Summary."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     summary = _batches_of(ld.new_ar, [AGING_SUMMARY]).select("batch_id")
     return ld.new_ar.aging_snapshots.join(summary, "batch_id", "left_semi").select(
         "batch_id", "tenant_id", "customer_key", "bucket", "amount", "as_of_date"
@@ -73,7 +75,7 @@ def unpivot_aging_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_customer_endings(spark: SparkSession, folder: str) -> DataFrame:
     """CBD endings of loaded batches as snapshot rows with bucket 'Total'."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     cbd = _batches_of(ld.new_ar, [CUSTOMER_BALANCE_DETAIL]).select("batch_id")
     return ld.new_ar.aging_snapshots.join(cbd, "batch_id", "left_semi").select(
         "batch_id", "tenant_id", "customer_key", "bucket", "amount", "as_of_date"
@@ -82,51 +84,58 @@ def load_customer_endings(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_ar_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """One ledger row per item of loaded detail and open invoices batches."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return ld.new_ar.ar_ledger.drop("run_id")
 
 
 def build_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice rows of loaded Aging Details with reported and recomputed balances."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return ld.new_ar.invoices.drop("run_id", "tenant_id")
 
 
 def load_ar_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Per AR snapshot: loaded, noop or refused (with the first rule)."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return ld.ar_snapshots
 
 
 def land_gl_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Audit copy of every account header of loaded General Ledger batches."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return ld.new_cash.gl_accounts.drop("run_id", "tenant_id")
 
 
 def promote_cash_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Cash accounts of loaded ledgers with opening, ending, count and BS figure."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return ld.new_cash.cash_accounts.drop("run_id", "tenant_id")
 
 
 def load_cash_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """One GL-to-BS tie-out row per newly loaded cash pair."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return ld.new_cash.cash_snapshots.drop("run_id")
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows a load would write that break a canonical table contract."""
-    c = shared_close(spark, folder)
+    """Rows a load would write that break a canonical table contract.
+
+    Rows of the files come with their file and row; broken keys of the planned tables with their key.
+    """
+    c, ld = first_load(spark, folder)
     ar = cn.ar_constraint_violations(c).select(*SNAP, "report_type", "path", F.col("row_idx").cast("string").alias("row_key"), "table_name", "constraint")
     cash = cn.cash_constraint_violations(c).select(*SNAP, "report_type", "path", F.col("account_number").alias("row_key"), "table_name", "constraint")
-    return ar.unionByName(cash)
+    planned = contracts.table_violations(ld.new).select(
+        "tenant_id", F.lit(None).cast("date").alias("as_of_date"), F.lit(None).cast("string").alias("report_type"), F.lit(None).cast("string").alias("path"),
+        "row_key", "table_name", "constraint",
+    )
+    return ar.unionByName(cash).unionByName(planned)
 
 
 def signed_ledger_total(spark: SparkSession, folder: str) -> DataFrame:
     """Increases minus decreases per loaded ledger batch, cent-checked."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     batches = _batches_of(ld.new_ar, [AGING_DETAIL, OPEN_INVOICES]).select("batch_id")
     signed = F.when(F.col("direction") == INCREASE, F.col("amount")).otherwise(-F.col("amount"))
     sums = ld.new_ar.ar_ledger.groupBy("batch_id").agg(F.sum(signed).cast(MONEY).alias("total"))
@@ -136,7 +145,7 @@ def signed_ledger_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per registered batch: rows written, invoices, invoices with delta, GL landed and promoted."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     n = ld.new
 
     def count_by(df, name, cond=None):
@@ -146,7 +155,7 @@ def load_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     facts = (
         n.aging_snapshots.select("batch_id").unionByName(n.ar_ledger.select("batch_id")).unionByName(n.gl_accounts.select("batch_id"))
     )
-    out = n.batches.select("batch_id", "report_type")
+    out = register_batches(spark, folder).select("batch_id", "report_type")
     for part in [
         count_by(facts, "rows_written"),
         count_by(n.invoices, "invoices"),
@@ -163,7 +172,7 @@ def load_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def readback_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each loaded Aging Summary rebuilt from stored snapshot rows."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     wanted = _batches_of(ld.canon_ar, [AGING_SUMMARY]).select("batch_id")
     rows = cn.readback_summary(ld.canon_ar, wanted).filter(F.col("customer_key").isNotNull() | F.col("rule").isNotNull())
     return rows.select("batch_id", "customer_key", "raw_name", "current", "d1_30", "d31_60", "d61_90", "over_90", "total", "grand_total", "rule")
@@ -171,7 +180,7 @@ def readback_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def readback_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each loaded detail or open invoices batch rebuilt from the ledger."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     wanted = _batches_of(ld.canon_ar, [AGING_DETAIL, OPEN_INVOICES]).select("batch_id")
     return cn.readback_items(ld.canon_ar, wanted).select(
         "batch_id", "row_idx", "customer_raw", "customer_key", "txn_type", "txn_date", "num", "due_date", "open_balance", "bucket"
@@ -180,21 +189,21 @@ def readback_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def readback_customer_endings(spark: SparkSession, folder: str) -> DataFrame:
     """Stored CBD endings of each loaded batch with their sum."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     wanted = _batches_of(ld.canon_ar, [CUSTOMER_BALANCE_DETAIL]).select("batch_id")
     return cn.readback_customer_endings(ld.canon_ar, wanted).select("batch_id", "customer_key", "amount", "batch_total")
 
 
 def canonical_ar_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The six AR checks over stored rows of every complete loaded snapshot."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     wanted = marts.snapshot_batches(ld.canon_ar)
     return canonical_ar_checks(ld.canon_ar, wanted, stage=ld.c._staged).select(*SNAP, "check_no", "name", "passed", "skipped", "delta", "control", "verdict")
 
 
 def canonical_cash_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The three cash checks over stored cash accounts of every loaded ledger."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     gl = ld.canon_cash.batches.filter(F.col("report_type") == GENERAL_LEDGER).select(*SNAP, F.col("batch_id").alias("gl_batch_id"))
     return canonical_cash_checks(ld.canon_cash, gl, stage=ld.c._staged).select(*CASH_KEYS, "check_no", "name", "passed", "delta", "verdict")
 
@@ -203,13 +212,13 @@ def canonical_cash_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Newest loaded batch per AR type for each complete snapshot."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return marts.snapshot_batches(ld.canon_ar)
 
 
 def current_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The four batches of each tenant's latest complete AR snapshot."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return marts.current_batches(marts.snapshot_batches(ld.canon_ar))
 
 
@@ -220,43 +229,43 @@ def _aging(ld):
 
 def ar_aging_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Aging per customer of each tenant's current snapshot, with overdue rank."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return marts.ar_aging_by_customer(_aging(ld))
 
 
 def top_overdue(spark: SparkSession, folder: str) -> DataFrame:
     """Each tenant's ten most overdue customers (more than 30 days)."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return marts.top_overdue(_aging(ld))
 
 
 def credits_unapplied(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose net balance on the current snapshot is negative."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return marts.credits_unapplied(_aging(ld))
 
 
 def ar_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Receivables per complete snapshot against the tenant's previous one."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return marts.ar_trend(ld.canon_ar, marts.snapshot_batches(ld.canon_ar))
 
 
 def current_cash_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Each tenant's latest GL and BS batch pair."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return marts.current_cash_batch(ld.canon_cash)
 
 
 def cash_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Cash accounts of each tenant's current pair with the reconciliation delta."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return marts.cash_by_account(ld.canon_cash, marts.current_cash_batch(ld.canon_cash))
 
 
 def _refresh(spark, folder):
     """The gated publish after a first load, planned once per folder."""
-    c, ld = _first_load(spark, folder)
+    c, ld = first_load(spark, folder)
     if not hasattr(c, "_first_refresh"):
         c._first_refresh = plan_refresh(ld.canon, c.tenants, clock_of(c), None, 1, stage=c._staged)
     return c._first_refresh
@@ -264,7 +273,7 @@ def _refresh(spark, folder):
 
 def cash_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Cash per tenant and month-end against the tenant's previous month-end."""
-    _, ld = _first_load(spark, folder)
+    _, ld = first_load(spark, folder)
     return marts.cash_trend(ld.canon_cash)
 
 

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LINE_BREAK = r"\r\n|\n|\r"
-# Possessive, so that long quoted values need no recursion.
+# Possessive, so that neither long quoted values nor very many fields need recursion.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 # A physical line that is a whole record: fields that are quoted or quote-free.
-_WHOLE_RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+_WHOLE_RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
 # With a comma put in front, every field is one match of this pattern.
 _EACH_FIELD = rf",({_FIELD})"
 
