@@ -21,6 +21,15 @@ ITEM = ["customer_key", "invoice_number", "txn_type", "txn_date"]
 NO_BUCKET, NEW, CLEARED = "None", "New", "Cleared"
 
 
+def _bucket_age(bucket: str) -> F.Column:
+    """1 for the newest bucket to 5 for the oldest; null without one."""
+    return F.coalesce(*[F.when(F.col(bucket) == b, F.lit(i)) for i, b in enumerate(BUCKETS, 1)])
+
+
+def _bucket_named(age: str) -> F.Column:
+    return F.coalesce(*[F.when(F.col(age) == i, F.lit(b)) for i, b in enumerate(BUCKETS, 1)], F.lit(NO_BUCKET))
+
+
 def detail_calendar(snapshots: DataFrame) -> DataFrame:
     """The Aging Detail batch of each complete snapshot, with the tenant's previous and next one.
 
@@ -39,16 +48,16 @@ def item_movements(ledger: DataFrame, calendar: DataFrame) -> DataFrame:
     its ledger rows, 'None' if none is reported.  Amounts are 0 on the side that lacks the item.
     """
     signed = F.when(F.col("direction") == INCREASE, F.col("amount")).otherwise(-F.col("amount"))
-    age = F.nullif(F.array_position(F.array(*[F.lit(b) for b in BUCKETS]), F.col("reported_bucket")), F.lit(0))
+    age = _bucket_age("reported_bucket")
     none = F.lit(None)
     seen = F.array(
         F.when(
             F.col("prev_as_of_date").isNotNull(),
-            F.struct(F.col("as_of_date").alias("as_of_date"), signed.alias("now"), none.cast(MONEY).alias("past"), age.alias("now_age"), none.cast("bigint").alias("past_age")),
+            F.struct(F.col("as_of_date").alias("as_of_date"), signed.alias("now"), none.cast(MONEY).alias("past"), age.alias("now_age"), none.cast("int").alias("past_age")),
         ),
         F.when(
             F.col("next_as_of_date").isNotNull(),
-            F.struct(F.col("next_as_of_date").alias("as_of_date"), none.cast(MONEY).alias("now"), signed.alias("past"), none.cast("bigint").alias("now_age"), age.alias("past_age")),
+            F.struct(F.col("next_as_of_date").alias("as_of_date"), none.cast(MONEY).alias("now"), signed.alias("past"), none.cast("int").alias("now_age"), age.alias("past_age")),
         ),
     )
     rows = ledger.select("batch_id", *ITEM, "amount", "direction", "reported_bucket").join(calendar, "batch_id")
@@ -58,8 +67,7 @@ def item_movements(ledger: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
     def bucket(amount: str, rank: str, absent: str) -> F.Column:
-        named = F.element_at(F.array(*[F.lit(b) for b in BUCKETS]), F.col(rank).cast("int"))
-        return F.when(F.col(amount).isNull(), F.lit(absent)).otherwise(F.coalesce(named, F.lit(NO_BUCKET)))
+        return F.when(F.col(amount).isNull(), F.lit(absent)).otherwise(_bucket_named(rank))
 
     movement = (
         F.when(F.col("past").isNull(), F.lit("new")).when(F.col("now").isNull(), F.lit("cleared"))
@@ -144,13 +152,12 @@ def bad_debt(movements: DataFrame, latest_items: DataFrame) -> DataFrame:
 def items_of_latest(ledger: DataFrame, calendar: DataFrame) -> DataFrame:
     """Items of each tenant's latest complete snapshot with amount and oldest bucket."""
     signed = F.when(F.col("direction") == INCREASE, F.col("amount")).otherwise(-F.col("amount"))
-    age = F.nullif(F.array_position(F.array(*[F.lit(b) for b in BUCKETS]), F.col("reported_bucket")), F.lit(0))
+    age = _bucket_age("reported_bucket")
     latest = calendar.filter("next_as_of_date IS NULL").select(*SNAP, "batch_id")
     items = ledger.select("batch_id", *ITEM, signed.alias("signed"), age.alias("age")).join(latest, "batch_id").groupBy(*SNAP, *ITEM).agg(
         money_sum("signed").alias("amount"), F.max("age").alias("age")
     )
-    named = F.element_at(F.array(*[F.lit(b) for b in BUCKETS]), F.col("age").cast("int"))
-    return items.select(*SNAP, F.coalesce(named, F.lit(NO_BUCKET)).alias("bucket"), "amount")
+    return items.select(*SNAP, _bucket_named("age").alias("bucket"), "amount")
 
 
 # --- invoices --------------------------------------------------------------------------------------
