@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm import bpe, cover_tree, hnsw, language_id, minhash, mixing, substrings, suffix_arrays, toxicity
+from tieout.llm import bpe, byte_tokens, collocations, cover_tree, hnsw, language_id, minhash, mixing, spellings, substrings, suffix_arrays, toxicity
 from tieout.llm.staging import bucket_of
 from tieout.llm.vectors import is_finite
 
@@ -75,3 +75,19 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without byte strings that an earlier one has."""
     return suffix_arrays.string_digests(_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words occur together most above chance."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"))
+
+
+def rank_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's ids and bytes, by a rank file's vocabulary."""
+    encoded = byte_tokens.encode_texts(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    return byte_tokens.token_digests(byte_tokens.decode_ids(encoded))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word with its usual spelling and the root its spellings lead to."""
+    return spellings.group_spellings(_table(spark, folder, "documents"))
