@@ -18,6 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, 0x09]] = True
 _TILE = 1024
-_CHUNK_WORDS = 2_000_000
+_CHUNK_WORDS = 1_000_000
+_BLOCK = 4096
+_CHUNK_COLUMNS = ["chunk", "ids", "key", "lang", "word", "count"]
 
 
 def _phrase_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,7 +77,7 @@ class _Chunk:
     """Words of many documents as numbers, with the dictionary of what they stand for."""
 
     def __init__(self):
-        self.numbers, self.words, self.langs, self.known, self.tokens = {}, [], [], [], []
+        self.numbers, self.tokens = {}, []
 
     def add(self, batch: pa.RecordBatch) -> None:
         texts = texts_of(batch.column("text"))
@@ -98,15 +101,31 @@ class _Chunk:
         tokens[np.arange(len(starts)) + np.cumsum(~follows)] = found[member] + 1
         self.tokens.append(tokens)
 
-    def row(self) -> pa.RecordBatch:
-        tokens = np.concatenate(self.tokens)
+    def rows(self):
+        """The dictionary, then the numbers in blocks that end with a piece."""
+        name, tokens = uuid.uuid4().hex, np.concatenate(self.tokens)
         counts = np.bincount(tokens, minlength=len(self.numbers) + 1)[1:]
-        entry = pa.StructArray.from_arrays(
-            [pa.array([lang for lang, _ in self.numbers], pa.string()), pa.array([w.decode() for _, w in self.numbers], pa.string()), pa.array(counts, pa.int64())],
-            names=["lang", "word", "count"],
-        )
-        entries = pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), entry)
-        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), pa.array([tokens.tobytes()], pa.binary()), entries], names=["chunk", "ids", "entries"])
+        n = len(counts)
+        columns = [
+            pa.array([name] * n), pa.nulls(n, pa.binary()), pa.array(np.arange(1, n + 1)),
+            pa.array([lang for lang, _ in self.numbers], pa.string()), pa.array([word.decode() for _, word in self.numbers], pa.string()), pa.array(counts, pa.int64()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=_CHUNK_COLUMNS)
+        blocks = _blocks(tokens)
+        n = len(blocks)
+        columns = [pa.array([name] * n), pa.array(blocks, pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.string()), pa.nulls(n, pa.string()), pa.nulls(n, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=_CHUNK_COLUMNS)
+
+
+def _blocks(ids: np.ndarray) -> list[bytes]:
+    """Ids packed in rows of a few kilobytes, so that no reader has to hold many at once; parted at zeros only."""
+    parts = np.flatnonzero(ids == 0)
+    at = np.unique(parts[np.minimum(np.searchsorted(parts, np.arange(_BLOCK, len(ids), _BLOCK)), len(parts) - 1)]) if len(parts) else []
+    return [block.astype(np.int32).tobytes() for block in np.split(ids, at) if len(block)]
+
+
+def _unpacked(blocks: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"\0\0\0\0".join(blocks.to_pylist()), np.int32).astype(np.int64)
 
 
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64) | np.uint64(1)
@@ -119,40 +138,27 @@ def _read_chunks(batches):
             chunk.add(batch)
             size = sum(map(len, chunk.tokens))
             if size >= _CHUNK_WORDS:
-                yield chunk.row()
+                yield from chunk.rows()
                 chunk, size = _Chunk(), 0
     if size:
-        yield chunk.row()
+        yield from chunk.rows()
 
 
 def _pairs_of_chunks(batches):
-    """One row per chunk and differing pair of neighbouring ids."""
+    """Differing pairs of neighbouring ids per chunk; a chunk may come in several parts."""
     for batch in batches:
-        for chunk, packed in zip(batch.column("chunk"), batch.column("ids")):
-            ids = np.frombuffer(packed.as_py(), np.int32).astype(np.int64)
+        names = batch.column("chunk")
+        for name in names.unique():
+            ids = _unpacked(batch.column("ids").filter(pc.equal(names, name)))
             both = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
             pairs, counts = count_pairs(ids[both], ids[both + 1])
             for at in range(0, len(pairs), 100_000):
                 part = pairs[at : at + 100_000]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk.as_py()] * len(part)), pa.array(part), pa.array(counts[at : at + 100_000], pa.int64())], names=["chunk", "pair", "count"]
+                    [pa.array([name.as_py()] * len(part), pa.string()), pa.array(part), pa.array(counts[at : at + 100_000], pa.int64())], names=["chunk", "pair", "count"]
                 )
 
 
-def _renumbered(take):
-    """Replace the ids of every chunk by those that ``take`` finds in what the chunk was told."""
-
-    def run(batches):
-        for batch in batches:
-            out = []
-            for packed, keys, ids in zip(batch.column("ids"), batch.column("keys"), batch.column("new_ids")):
-                old = np.frombuffer(packed.as_py(), np.int32).astype(np.int64)
-                out.append(take(old, keys.values.to_numpy(), ids.values.to_numpy()).astype(np.int32).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("chunk"), pa.array(out, pa.binary())], names=["chunk", "ids"])
-
-    return run
-
-
 def _from_words(old: np.ndarray, places: np.ndarray, ids: np.ndarray) -> np.ndarray:
     table = np.zeros(int(max(old.max(initial=0), places.max(initial=0))) + 1, np.int64)
     table[places] = ids
@@ -168,9 +174,18 @@ def _from_pairs(old: np.ndarray, pairs: np.ndarray, ids: np.ndarray) -> np.ndarr
 
 
 def _told(chunks: DataFrame, replies: DataFrame, take) -> DataFrame:
-    """Chunks with new ids; those without any frequent entry have nothing more to give and go."""
-    known = replies.groupBy("chunk").agg(F.collect_list(F.struct("key", "id")).alias("r")).select("chunk", F.col("r.key").alias("keys"), F.col("r.id").alias("new_ids"))
-    return chunks.select("chunk", "ids").join(known, "chunk").mapInArrow(_renumbered(take), "chunk string, ids binary")
+    """Chunks with the ids that ``take`` finds for them in what each chunk was told (key, id)."""
+
+    def renumber(state: pa.Table, told: pa.Table) -> pa.Table:
+        if not state.num_rows or not told.num_rows:
+            return pa.table({"chunk": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        new = take(_unpacked(state.column("ids")), told.column("key").to_numpy(), told.column("id").to_numpy())
+        kept = new > 0
+        kept[1:] |= new[:-1] > 0  # one 0 is enough to part what is frequent
+        blocks = _blocks(new[kept])
+        return pa.table({"chunk": pa.array([state.column("chunk")[0].as_py()] * len(blocks), pa.string()), "ids": pa.array(blocks, pa.binary())})
+
+    return chunks.groupBy("chunk").cogroup(replies.select(F.col("chunk").alias("asker"), "key", "id").groupBy("asker")).applyInArrow(renumber, "chunk string, ids binary")
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -179,14 +194,14 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     The phrases have lang, words (array) and f, the languages lang and n, the number of all their words.
     """
     base = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    chunks = staged(base.mapInArrow(_read_chunks, "chunk string, ids binary, entries array<struct<lang string, word string, count bigint>>"), "phrase-chunks")
-    entries = chunks.select("chunk", F.posexplode("entries").alias("at", "e")).select("chunk", (F.col("at") + 1).cast("bigint").alias("key"), "e.*")
+    chunks = staged(base.mapInArrow(_read_chunks, "chunk string, ids binary, key bigint, lang string, word string, count bigint"), "phrase-chunks")
+    entries = chunks.filter("word IS NOT NULL").drop("ids")
     counted = staged(entries.groupBy("lang", "word").agg(F.sum("count").alias("f")), "phrase-words")
     sizes = counted.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = staged(rank_within(counted.filter(F.col("f") >= least), [], [F.col("f").desc(), "lang", "word"], "id"), "phrase-ids")
     phrases = [frequent.select("id", "lang", F.array("word").alias("words"), "f")]
     replies = entries.join(frequent.select("lang", "word", "id"), ["lang", "word"]).select("chunk", "key", "id")
-    state = staged(_told(chunks, replies, _from_words), "phrase-state")
+    state = staged(_told(chunks.filter("ids IS NOT NULL").select("chunk", "ids"), replies, _from_words), "phrase-state")
     for length in range(2, longest + 1):
         pairs = staged(state.mapInArrow(_pairs_of_chunks, "chunk string, pair bigint, count bigint"), "phrase-pairs")
         often = pairs.groupBy("pair").agg(F.sum("count").alias("f")).filter(F.col("f") >= least)
