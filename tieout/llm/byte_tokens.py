@@ -30,7 +30,9 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 # Coarser than the pattern and never across its borders: a chunk is split further once, then looked up.
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _NONE = 1 << 62
-_KEPT_BYTES = 48_000_000
+_FAN = 32  # children of a node: the smallest of so many is found in one step
+_MARKS = ".,;:!?"
+_MOST_KEPT = 600_000  # short entries of about 200 bytes, kept to save time only
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,43 +47,42 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     if whole is not None:
         return [whole]
     n = len(word)
-    size = 1 << (n - 1).bit_length()
+    find = ranks.get
     end = list(range(1, n + 1))  # where the token that begins at a position ends
-    begin = list(range(n))  # where the token that ends before a position + 1 begins
-    tree = [_NONE] * (2 * size)
-
-    def pair(at: int) -> int:
-        middle = end[at]
-        if middle >= n:
-            return _NONE
-        rank = ranks.get(word[at : end[middle]])
-        return _NONE if rank is None else rank << 32 | at
-
-    def update(at: int, value: int) -> None:
-        node = size + at
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            value = other if other < value else value
-            node >>= 1
-            if tree[node] == value:
-                return
-            tree[node] = value
-
+    begin = list(range(n))  # where the token that ends just before the next position begins
+    leaves = [_NONE] * n
     for at in range(n - 1):
-        tree[size + at] = pair(at)
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-    while tree[1] < _NONE:
-        at = tree[1] & 0xFFFFFFFF
+        rank = find(word[at : at + 2])
+        if rank is not None:
+            leaves[at] = rank << 32 | at
+    levels = [leaves]
+    while len(levels[-1]) > _FAN:
+        below = levels[-1]
+        levels.append([min(below[i : i + _FAN]) for i in range(0, len(below), _FAN)])
+    top, deep = levels[-1], len(levels) > 1
+    while (first := min(top)) < _NONE:
+        at = first & 0xFFFFFFFF
         gone = end[at]
-        end[at] = end[gone]
-        begin[end[at] - 1] = at
-        update(gone, _NONE)
-        update(at, pair(at))
+        stop = end[at] = end[gone]
+        begin[stop - 1] = at
+        leaves[gone] = leaves[at] = _NONE
+        if stop < n:
+            rank = find(word[at : end[stop]])
+            if rank is not None:
+                leaves[at] = rank << 32 | at
+        changed = at
         if at:
-            before = begin[at - 1]
-            update(before, pair(before))
+            changed = begin[at - 1]
+            rank = find(word[changed:stop])
+            leaves[changed] = _NONE if rank is None else rank << 32 | changed
+        if deep:
+            for place in (gone, at, changed):
+                for below, level in zip(levels, levels[1:]):
+                    place //= _FAN
+                    smallest = min(below[place * _FAN : place * _FAN + _FAN])
+                    if level[place] == smallest:
+                        break
+                    level[place] = smallest
     ids, at = [], 0
     while at < n:
         ids.append(ranks[word[at : end[at]]])
@@ -89,21 +90,35 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class _Words(dict):
+    """Packed ids of words, worked out when first asked for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks = ranks
+
+    def __missing__(self, word: str) -> bytes:
+        packed = array("i", merge_word(word.encode("utf-8", "replace"), self.ranks)).tobytes()
+        if len(word) < 64:
+            self[word] = packed
+        return packed
+
+
 class _Chunks(dict):
-    """Packed ids of chunks of text, worked out when first asked for."""
+    """Packed ids of chunks of text, put together from those of their words."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks, self.pattern, self.size = ranks, regex.compile(SPLIT), 0
+        self.words, self.pattern = _Words(ranks), regex.compile(SPLIT)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = array("i")
-        for word in self.pattern.findall(chunk):
-            ids.extend(merge_word(word.encode("utf-8", "replace"), self.ranks))
-        packed = ids.tobytes()
+        stem = chunk.rstrip(_MARKS)
+        if stem.isascii() and (stem[1:] if stem[:1] == " " else stem).isalpha():  # a word and the marks after it
+            packed = self.words[stem] + self.words[chunk[len(stem) :]] if len(stem) < len(chunk) else self.words[stem]
+        else:
+            packed = b"".join([self.words[word] for word in self.pattern.findall(chunk)])
         if len(chunk) < 64:
             self[chunk] = packed
-            self.size += 200 + len(packed)
         return packed
 
 
@@ -121,9 +136,9 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as packed little-endian 32-bit numbers."""
-        if self.chunks.size > _KEPT_BYTES:
+        if len(self.chunks) + len(self.chunks.words) > _MOST_KEPT:
             self.chunks.clear()
-            self.chunks.size = 0
+            self.chunks.words.clear()
         return b"".join(map(self.chunks.__getitem__, _CHUNK.findall(text)))
 
     def decode(self, ids: np.ndarray) -> bytes:
