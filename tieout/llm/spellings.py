@@ -47,10 +47,11 @@ class WordIndex:
         text[place] = self.codes
         self.delimiters = self.starts + np.arange(len(words) + 1)
         ranks = _suffix_ranks(text)
-        self.suffixes = np.argsort(ranks)
+        self.suffixes = np.empty(n, np.int64)
+        self.suffixes[ranks] = np.arange(n)
         self.before = text[self.suffixes - 1]
         self.n = n
-        order = np.argsort(self.before, kind="stable")
+        order = np.argsort(self.before.astype(np.uint16), kind="stable")
         self.occurrences = self.before[order] * (n + 1) + order
 
     def extend(self, letter: np.ndarray, bound: np.ndarray) -> np.ndarray:
@@ -63,15 +64,20 @@ class WordIndex:
 
 
 def _suffix_ranks(text: np.ndarray) -> np.ndarray:
-    """Rank of every suffix, by comparing twice as many letters in each turn."""
-    ranks, step = text, 1
-    while True:
+    """Rank of every suffix: by as many letters as fit into one number, then by twice as many in each turn."""
+    bits = int(text.max()).bit_length()
+    step = 62 // bits
+    padded = np.concatenate([text, np.zeros(step, np.int64)])
+    packed = np.zeros(len(text), np.int64)
+    for ahead in range(step):
+        packed = packed << bits | padded[ahead : ahead + len(text)]
+    _, ranks = np.unique(packed, return_inverse=True)
+    while ranks.max() < len(text) - 1:
         ahead = np.zeros(len(text), np.int64)
         ahead[:-step] = ranks[step:] + 1
         _, ranks = np.unique(ranks * (len(text) + 2) + ahead, return_inverse=True)
-        if ranks.max() == len(text) - 1:
-            return ranks
         step *= 2
+    return ranks
 
 
 def search(index: WordIndex, queries: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +176,9 @@ def frequent_words(docs: DataFrame, least: int = 3, shortest: int = 5, slip_ever
     One occurrence in ``slip_every``, picked by document and run, loses a letter, as typing errors would have it;
     0 leaves all as they are.  Counting is pre-aggregated on every task, whatever the most common word.
     """
-    runs = docs.select("doc_id", F.explode(F.split(F.translate("text", _UPPER, _LOWER), _WORD_ENDS)).alias("run")).filter(F.char_length("run") >= shortest)
+    runs = docs.select("doc_id", F.explode(F.split("text", _WORD_ENDS)).alias("run")).filter(F.char_length("run") >= shortest)
+    capital = F.lower("run") != F.col("run")  # few are, and replacing letter by letter is slow
+    runs = runs.select("doc_id", F.when(capital, F.translate("run", _UPPER, _LOWER)).otherwise(F.col("run")).alias("run"))
     word = F.col("run")
     if slip_every:
         h = F.crc32(F.concat_ws(":", F.col("doc_id").cast("string"), "run").cast("binary"))
