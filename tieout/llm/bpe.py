@@ -197,19 +197,9 @@ class TokenAutomaton:
         return self.label_bytes[at].tobytes()
 
 
-_COMPILED: dict[int, TokenAutomaton] = {}
-
-
-def _compiled(shared) -> TokenAutomaton:
-    """One automaton per Python worker and vocabulary."""
-    if shared.value["key"] not in _COMPILED:
-        _COMPILED[shared.value["key"]] = TokenAutomaton(**{k: shared.value[k] for k in ("labels", "merges", "added")})
-    return _COMPILED[shared.value["key"]]
-
-
 def _share(df: DataFrame, path: str | None):
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return df.sparkSession.sparkContext.broadcast(read_vocabulary(path) | {"key": path})
+    return df.sparkSession.sparkContext.broadcast(read_vocabulary(path))
 
 
 def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -223,7 +213,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     base = docs.drop("ids")
 
     def run(batches):
-        automaton = _compiled(shared)
+        automaton = TokenAutomaton(**shared.value)  # ends with the task, as workers live on
         for whole in batches:
             for batch in slices(whole):
                 found = [automaton.encode(text or "") for text in batch.column("text").to_pylist()]
@@ -243,7 +233,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     base = encoded.drop("decoded")
 
     def run(batches):
-        automaton = _compiled(shared)
+        automaton = TokenAutomaton(**shared.value | {"merges": []})  # labels are all that decoding needs
         for whole in batches:
             for batch in slices(whole, "ids", 500_000):
                 lists = batch.column("ids")

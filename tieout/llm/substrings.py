@@ -18,6 +18,7 @@ from tieout.llm.passages import Symbols, covered, repeated_spans
 from tieout.llm.staging import schema_with
 
 _GRAM = 8
+_NOWHERE = np.iinfo(np.int64).max
 
 
 def _read(column: pa.Array) -> Symbols:
@@ -32,13 +33,14 @@ class SuffixAutomaton:
 
     def __init__(self):
         self.moves: list[dict[int, int]] = [{}]
-        self.link, self.length, self.count = [-1], [0], [0]
+        self.link, self.length, self.count, self.earliest = [-1], [0], [0], [_NOWHERE]
 
     def _new(self, length: int, moves: dict[int, int], link: int) -> int:
         self.moves.append(moves)
         self.link.append(link)
         self.length.append(length)
         self.count.append(0)
+        self.earliest.append(_NOWHERE)
         return len(self.moves) - 1
 
     def _split(self, p: int, q: int, symbol: int) -> int:
@@ -49,8 +51,8 @@ class SuffixAutomaton:
             p = self.link[p]
         return copy
 
-    def add(self, text: list[int], counts: list[int]) -> None:
-        """Add a text; ``counts[i]`` occurrences end at its symbol ``i``."""
+    def add(self, text: list[int], counts: list[int], doc: int) -> None:
+        """Add a text; ``counts[i]`` occurrences end at its symbol ``i``, the first of them in ``doc``."""
         moves, link, length = self.moves, self.link, self.length
         last = 0
         for symbol, count in zip(text, counts):
@@ -67,47 +69,56 @@ class SuffixAutomaton:
                     link[new] = q if length[q] == length[p] + 1 else self._split(p, q, symbol)
                 last = new
             self.count[last] += count
+            if count and doc < self.earliest[last]:
+                self.earliest[last] = doc
 
     def finish(self) -> None:
-        """Hand counts on from longer strings to their suffixes."""
+        """Hand counts and earliest documents on from longer strings to their suffixes."""
         for state in sorted(range(1, len(self.length)), key=self.length.__getitem__, reverse=True):
-            if self.link[state] > 0:
-                self.count[self.link[state]] += self.count[state]
+            link = self.link[state]
+            if link > 0:
+                self.count[link] += self.count[state]
+                self.earliest[link] = min(self.earliest[link], self.earliest[state])
 
-    def repeated(self, text: list[int], length: int) -> list[int]:
-        """Start of every window of ``text`` that occurs twice or more; the text must be known."""
+    def repeated(self, text: list[int], length: int) -> list[tuple[int, int]]:
+        """Start and earliest document of every window of ``text`` that occurs twice or more; the text must be known."""
         state, found = 0, []
         for i, symbol in enumerate(text):
             state = self.moves[state][symbol]
             while self.length[self.link[state]] >= length:
                 state = self.link[state]  # the match need not be longer than the window
             if i + 1 >= length and self.count[state] > 1:
-                found.append(i + 1 - length)
+                found.append((i + 1 - length, self.earliest[state]))
         return found
 
 
-def _find(length: int):
+def _find(length: int, first_stays: bool):
     def run(segments: list[bytes], number: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         automaton = SuffixAutomaton()
         times = np.bincount(number, minlength=len(segments)).tolist()
         texts = [np.frombuffer(segment, np.uint32).tolist() for segment in segments]
-        for text, n in zip(texts, times):
+        first_doc = np.full(len(segments), _NOWHERE)
+        np.minimum.at(first_doc, number, doc)
+        for text, n, first in zip(texts, times, first_doc.tolist()):
             # Each window is counted where its own run ends it, and so once per occurrence.
-            automaton.add(text, [0] * (length - 1) + [n] * (len(text) - length + 1))
+            automaton.add(text, [0] * (length - 1) + [n] * (len(text) - length + 1), first)
         automaton.finish()
         found = [automaton.repeated(text, length) for text in texts]
         counts = np.array([len(x) for x in found], np.int64)
         at, runs = ranges((np.cumsum(counts) - counts)[number], counts[number])
-        return runs, np.array([start for x in found for start in x], np.int64)[at]
+        windows = np.array([window for x in found for window in x], np.int64).reshape(-1, 2)[at]
+        marked = windows[:, 1] < doc[runs] if first_stays else slice(None)
+        return runs[marked], windows[marked, 0]
 
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 35, anchor_rows: int = 4096) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 35, anchor_rows: int = 4096, first_stays: bool = False) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept_text`` to documents.
 
     A word is removed if it lies in a window of ``length`` consecutive words whose sequence
-    also starts anywhere else, in another document or the same one.  All copies go.
+    also starts anywhere else, in another document or the same one.  All copies go, or, with
+    ``first_stays``, only those in documents that come after another with the passage by ``doc_id``.
     Windows are judged on the input.  Words are runs of characters other than space and
     0x09-0x0D and compared unchanged.  ``kept_text`` is the text itself where nothing is
     removed, otherwise the words that stay, joined by single spaces.
@@ -118,12 +129,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, anchor_rows: int
     Passages around a word sequence that occurs more than ``anchor_rows`` times are counted
     by hash, without an automaton, so that no task gets all their copies.
     """
-    return _removed(docs, length, anchor_rows).drop("kept_sha256")
+    return _removed(docs, length, anchor_rows, first_stays).drop("kept_sha256")
 
 
-def _removed(docs: DataFrame, length: int, anchor_rows: int) -> DataFrame:
+def _removed(docs: DataFrame, length: int, anchor_rows: int, first_stays: bool = False) -> DataFrame:
     base = docs.drop("n_words", "n_removed", "kept_text", "kept_sha256", "spans")
-    spans = repeated_spans(base, _read, _find(length), length, _GRAM, first_stays=False, anchor_rows=anchor_rows)
+    spans = repeated_spans(base, _read, _find(length, first_stays), length, _GRAM, first_stays=first_stays, anchor_rows=anchor_rows)
     joined = base.join(spans, "doc_id", "left").select(*base.columns, "spans")
 
     def cut(batches):
