@@ -19,9 +19,12 @@ from tieout.llm.substrings import remove_repeated_passages
 
 
 def identify(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that are in some language; null texts and texts without letters go."""
-    found = identify_languages(docs)
-    return found.filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """Keep documents that are in some language, and name it where ``lang`` is null.
+
+    Null texts and texts without a letter go.  A corpus without any labelled document keeps its null languages.
+    """
+    found = identify_languages(docs).filter(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +37,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur more than once; documents of which nothing is left go."""
-    cut = remove_repeated_passages(docs).filter("n_removed < n_words OR n_words = 0")
+    """Cut passages that a document with a smaller id has too; documents of which nothing is left go.
+
+    The first copy of a passage stays, so that no text leaves the corpus altogether.
+    """
+    cut = remove_repeated_passages(docs, first_stays=True).filter("n_removed < n_words OR n_words = 0")
     changed = F.col("n_removed") > 0
     return cut.withColumns(
         {"n_chars": F.when(changed, F.char_length("kept_text").cast("bigint")).otherwise(F.col("n_chars")), "text": F.col("kept_text")}
@@ -64,7 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``folder``."""
+    """Apply all stages to the table ``documents`` in ``folder``; an empty table gives no rows."""
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, folder), name.replace(" ", "-"))
