@@ -118,12 +118,18 @@ def _crowded_spans(texts: DataFrame, keys: DataFrame, read: Callable[[pa.Array],
 
     def spans_of(batches):
         for batch in batches:
-            run = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("marks")).to_numpy())
+            marks = pc.list_value_length(batch.column("marks")).to_numpy()
+            before = np.cumsum(marks) - marks
             place, earliest = (x.to_numpy() for x in batch.column("marks").flatten().flatten())
-            doc, window = batch.column("doc_id").to_numpy()[run], batch.column("start").to_numpy()[run] + place
-            marked = earliest < doc if first_stays else np.ones(len(doc), bool)
-            spans = _merged(doc[marked], window[marked], window[marked] + length)
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in spans], names=["doc_id", "start", "end"])
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("runs")).to_numpy())
+            docs, starts = (x.to_numpy() for x in batch.column("runs").flatten().flatten())
+            for some in range(0, len(row), 20_000):
+                cut = slice(some, some + 20_000)
+                at, run = ranges(before[row[cut]], marks[row[cut]])
+                doc, window = docs[cut][run], starts[cut][run] + place[at]
+                marked = earliest[at] < doc if first_stays else np.ones(len(doc), bool)
+                spans = _merged(doc[marked], window[marked], window[marked] + length)
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in spans], names=["doc_id", "start", "end"])
 
     runs = staged(texts.join(keys, "doc_id").mapInArrow(runs_of, "key bigint, segment bigint, doc_id bigint, start bigint, windows bigint"), "crowded")
     distinct = runs.groupBy("key", "segment").agg(
@@ -134,8 +140,11 @@ def _crowded_spans(texts: DataFrame, keys: DataFrame, read: Callable[[pa.Array],
     windows = staged(cut, "windows")
     again = windows.groupBy("key", "window").agg(F.sum("copies").alias("times"), F.min("doc_id").alias("earliest")).filter("times > 1")
     marks = windows.join(again, ["key", "window"]).groupBy("key", "segment").agg(F.collect_list(F.struct("place", "earliest")).alias("marks"))
-    # Written first, so that the join below can split a segment with very many runs.
-    return runs.join(staged(marks, "marks"), ["key", "segment"]).select("doc_id", "start", "marks").mapInArrow(spans_of, "doc_id bigint, start bigint, end bigint")
+    # Runs of one segment share its marks, which are sent to packs of them and not to each.  A segment with
+    # very many runs has as many packs as there are partitions, so that the join can split it.
+    packs = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = runs.groupBy("key", "segment", F.pmod(F.xxhash64("doc_id"), F.lit(packs)).alias("pack")).agg(F.collect_list(F.struct("doc_id", "start")).alias("runs"))
+    return staged(packed, "packs").join(staged(marks, "marks"), ["key", "segment"]).select("runs", "marks").mapInArrow(spans_of, "doc_id bigint, start bigint, end bigint")
 
 
 def repeated_spans(
