@@ -1,12 +1,17 @@
 import datetime as dt
+import io
+import re
+import tracemalloc
+import zipfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.landing_fixture import balance_sheet, workbook
 from tieout.sources.csv_grid import csv_cell_grid
 from tieout.sources.decoding import decode_files
 from tieout.sources.fingerprint import fingerprint_files
-from tieout.sources.xlsx_grid import xlsx_cell_grid, xlsx_sheet_rows
+from tieout.sources.xlsx_grid import UNREADABLE_ROW, _rows_of_batches, xlsx_cell_grid, xlsx_sheet_rows
 
 
 def files_df(spark, rows):
@@ -100,3 +105,46 @@ def test_fingerprint_ranks_copies(spark):
     df = spark.createDataFrame(rows, "path string, tenant_id string, received_at timestamp, content binary")
     out = {r["path"]: r["dup_rank"] for r in fingerprint_files(df).collect()}
     assert out == {"p2": 1, "p0": 2, "p1": 3, "p3": 1, "p4": 1, "p5": 1}
+
+
+def _long_sheet(rows: int, broken: bool = False) -> bytes:
+    """A made-up workbook with one number per row; ``broken`` cuts its XML off."""
+    xml = "".join(f'<row r="{r}"><c r="B{r}"><v>{r}</v></c></row>' for r in range(1, rows + 1))
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook({(0, 0): ("number", "1")}))) as old, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            if name.endswith("sheet1.xml"):
+                head, tail = text.split("<sheetData>")[0] + "<sheetData>", "</sheetData></worksheet>"
+                text = head + xml + ("" if broken else tail)
+            new.writestr(name, text)
+    return out.getvalue()
+
+
+def test_long_sheets_are_read_row_by_row():
+    peaks = []
+    for rows in (20_000, 80_000):
+        book = pa.RecordBatch.from_pydict({"path": ["long"], "content": [_long_sheet(rows)]})
+        tracemalloc.start()
+        indexes = [i for batch in _rows_of_batches([book]) for i in (batch.column("row_idx")[0].as_py(), batch.column("row_idx")[-1].as_py())]
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert indexes[0] == 0 and indexes[-1] == rows - 1 and indexes == sorted(indexes)
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_a_sheet_that_breaks_off_gives_no_rows():
+    book = pa.RecordBatch.from_pydict({"path": ["cut"], "content": [_long_sheet(20_000, broken=True)]})
+    assert [batch.column("row_idx").to_pylist() for batch in _rows_of_batches([book])] == [[UNREADABLE_ROW]]
+
+
+def test_rows_out_of_order_are_sorted():
+    cells = '<row r="3"><c r="A3"><v>3</v></c></row><row r="1"><c r="A1"><v>1</v></c></row><row r="3"><c r="B3"><v>4</v></c></row>'
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook({(0, 0): ("number", "1")}))) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            new.writestr(name, re.sub("<row.*</row>", cells, text) if name.endswith("sheet1.xml") else text)
+    (batch,) = _rows_of_batches([pa.RecordBatch.from_pydict({"path": ["odd"], "content": [out.getvalue()]})])
+    assert batch.column("row_idx").to_pylist() == [0, 2]
+    assert [[c["value"] for c in row] for row in batch.column("cells").to_pylist()] == [["1"], ["3", "4"]]

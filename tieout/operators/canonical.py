@@ -11,7 +11,7 @@ so ids repeat across runs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -232,35 +232,21 @@ def ar_refusals(c) -> DataFrame:
     return missing.unionByName(quarantined).unionByName(precision).unionByName(signs).unionByName(constraints).distinct()
 
 
-def plan_ar_load(c, store: Canonical, run_id: str, stage=None) -> tuple[DataFrame, DataFrame, Canonical]:
-    """Decide every chosen AR file and plan the rows a load appends.
+def receivables_rows(c, files: DataFrame, existing: DataFrame, run_id: str) -> Canonical:
+    """Receivables table rows of ``files`` (path, report_type, batch_id); their registry rows are not among them.
 
-    Returns (file outcomes, snapshot outcomes, new canonical rows).
+    ``existing`` holds the customers already stored, which give no new rows.
     """
-    spark = c.spark
-    files = chosen_fingerprints(c, AR_TYPES)
-    refused = first_rule(ar_refusals(c), AR_RULE_ORDER)
-    decided = decide_files(files, refused, store.batches)
-    if stage is not None:
-        decided = stage("ar_decided", decided)
-    snapshots = c.ar_snapshots().select(*SNAP)
-    per_snapshot = snapshot_outcomes(decided, snapshots)
-    loaded = decided.filter(F.col("outcome") == "loaded").select("path", "report_type", "batch_id", "tenant_id", "as_of_date", "sha256", "file_name", "received_at", "detected_encoding")
-    lp = loaded.select("path", "report_type", "batch_id")
-
-    # facts of loaded files
-    summary = c.summary.join(lp, ["path", "report_type"])
-    endings = c.endings.join(lp, ["path", "report_type"])
-    directed = _ledger_items(c).join(lp, ["path", "report_type"])
+    summary = c.summary.join(files, ["path", "report_type"])
+    endings = c.endings.join(files, ["path", "report_type"])
+    directed = _ledger_items(c).join(files, ["path", "report_type"])
     run = F.lit(run_id)
-
     snap_rows = summary.select(
         "batch_id", "tenant_id", "customer_key", "as_of_date", "row_idx",
         F.inline(F.array(*[F.struct(F.lit(b).alias("bucket"), F.col(f).alias("amount")) for b, f in zip(SNAPSHOT_BUCKETS, SUMMARY_FIELDS + ["total"])])),
     ).unionByName(
         endings.select("batch_id", "tenant_id", "customer_key", "as_of_date", "row_idx", F.lit(TOTAL_BUCKET).alias("bucket"), "amount")
     ).select(*[F.col(n) for n in ["batch_id", "tenant_id", "customer_key", "bucket", "amount", "as_of_date", "row_idx"]], run.alias("run_id"))
-
     ledger = directed.select(
         "batch_id", "row_idx", "tenant_id", "customer_key",
         F.nullif(F.col("num"), F.lit("")).alias("invoice_number"),
@@ -268,24 +254,36 @@ def plan_ar_load(c, store: Canonical, run_id: str, stage=None) -> tuple[DataFram
         F.when(F.col("report_type") == AGING_DETAIL, F.col("bucket")).alias("reported_bucket"),
         run.alias("run_id"),
     )
-    invoices = build_invoices(directed, run_id)
-    customers = conform_customers(summary, directed, endings, store.customers, run_id)
-
-    counts = (
-        summary.groupBy("batch_id").agg((F.count(F.lit(1)) * 6).alias("n"))
-        .unionByName(directed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")))
-        .unionByName(endings.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")))
+    return replace(
+        Canonical.empty(c.spark), customers=conform_customers(summary, directed, endings, existing, run_id),
+        aging_snapshots=snap_rows, ar_ledger=ledger, invoices=build_invoices(directed, run_id),
     )
+
+
+def plan_ar_load(c, store: Canonical, run_id: str, stage=None) -> tuple[DataFrame, DataFrame, Canonical]:
+    """Decide every chosen AR file and plan the rows a load appends.
+
+    Returns (file outcomes, snapshot outcomes, new canonical rows).
+    """
+    files = chosen_fingerprints(c, AR_TYPES)
+    refused = first_rule(ar_refusals(c), AR_RULE_ORDER)
+    decided = decide_files(files, refused, store.batches)
+    if stage is not None:
+        decided = stage("ar_decided", decided)
+    snapshots = c.ar_snapshots().select(*SNAP)
+    per_snapshot = snapshot_outcomes(decided, snapshots)
+    loaded = decided.filter(F.col("outcome") == "loaded").select("path", "report_type", "batch_id", "tenant_id", "as_of_date", "sha256", "file_name", "received_at", "detected_encoding")
+    lp = loaded.select("path", "report_type", "batch_id")
+
+    rows = receivables_rows(c, lp, store.customers, run_id)
+    run = F.lit(run_id)
+    counts = reduce(DataFrame.unionByName, [df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")) for df in (rows.aging_snapshots, rows.ar_ledger)])
     batches = loaded.join(counts, "batch_id", "left").select(
         "batch_id", "tenant_id", "sha256", F.col("file_name").alias("filename"), "report_type", "as_of_date", "received_at",
         "detected_encoding", F.coalesce("n", F.lit(0)).cast("int").alias("row_count"), F.lit(0).alias("quarantine_count"),
         F.lit("loaded").alias("status"), run.alias("run_id"),
     )
-    empty = Canonical.empty(spark)
-    new = Canonical(
-        batches=batches, customers=customers, aging_snapshots=snap_rows, ar_ledger=ledger, invoices=invoices,
-        gl_accounts=empty.gl_accounts, cash_accounts=empty.cash_accounts, cash_snapshots=empty.cash_snapshots,
-    )
+    new = replace(rows, batches=batches)
     outcomes = decided.select("tenant_id", "as_of_date", "report_type", "path", "batch_id", "outcome", "rule")
     return outcomes, per_snapshot, new
 

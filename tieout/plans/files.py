@@ -7,9 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.config import AGING_DETAIL, AR_TYPES, CASH_TYPES
+from tieout.config import AGING_SUMMARY, CASH_TYPES
 from tieout.operators import checks as chk
-from tieout.operators import coverage, quality, totals
+from tieout.operators import coverage, quality, totals, worklist
 from tieout.plans.context import Close, shared_close
 from tieout.sources import fingerprint
 from tieout.sources.decoding import decode_files as _decode
@@ -325,3 +325,18 @@ def cash_files_to_verdict(spark: SparkSession, folder: str) -> DataFrame:
     return shared_close(spark, folder).cash_checks(missing_fails_all=True).select(
         *SNAP, "check_no", "name", "passed", "delta", "gl_total", "bs_total", "verdict"
     )
+
+
+def close_worklist_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One list of all that is wrong with each month-end: missing reports, bad rows and figures that do not tie."""
+    c = shared_close(spark, folder)
+    metrics = c._staged("worklist_metrics", chk.ar_metrics(c.ar_inputs(), c.tolerance))
+    summaries = c.chosen.filter(F.col("report_type") == AGING_SUMMARY).select(*SNAP, "path")
+    untied = chk.untied_customers(c.summary, c.detail, c.tolerance).join(summaries, SNAP)
+    workbooks = c.chosen.filter(F.col("report_type").isin(*CASH_TYPES))
+    return (
+        worklist.missing_files(c.missing, workbooks)
+        .unionByName(worklist.bad_rows(c.quarantine, c.directed, quality.cent_precision_audit(c)))
+        .unionByName(worklist.failed_ar_checks(metrics, chk.ar_checks(metrics, c.tolerance), untied, c.tolerance))
+        .unionByName(worklist.failed_cash_checks(c.cash_inputs(), c.cash_checks()))
+    )

@@ -44,47 +44,47 @@ def _same(name, df):
     return df
 
 
-def canonical_ar_inputs(canon: cn.Canonical, wanted: DataFrame, stage=_same) -> chk.ArInputs:
+def canonical_ar_inputs(canon: cn.Canonical, wanted: DataFrame, stage=_same, keys: list[str] = SNAP) -> chk.ArInputs:
     """Gate inputs rebuilt from stored rows of each snapshot's four batches.
 
-    ``wanted`` has tenant_id, as_of_date, report_type, batch_id.  Printed
+    ``wanted`` has the ``keys`` of a snapshot, report_type and batch_id.  Printed
     totals are not stored: the control is the sum of 'Total' rows, detail
     and open invoices totals are their item sums, the CBD total the sum of
     endings.  A snapshot with an unregistered batch fails every check.
     """
     registered = canon.batches.select("batch_id").distinct().withColumn("_reg", F.lit(True))
-    flags = wanted.join(registered, "batch_id", "left").groupBy(*SNAP).agg(
+    flags = wanted.join(registered, "batch_id", "left").groupBy(*keys).agg(
         F.count_if(F.col("_reg").isNotNull()).alias("_n")
     )
     complete = F.col("_n") == len(AR_TYPES)
     snapshots = flags.select(
-        *SNAP, complete.alias("has_summary"), complete.alias("has_detail"), complete.alias("has_open_invoices"), complete.alias("has_cbd")
+        *keys, complete.alias("has_summary"), complete.alias("has_detail"), complete.alias("has_open_invoices"), complete.alias("has_cbd")
     )
 
     def of(t):
-        return wanted.filter(F.col("report_type") == t).select(*SNAP, "batch_id")
+        return wanted.filter(F.col("report_type") == t).select(*keys, "batch_id")
 
     summary = stage("rb_summary", cn.readback_summary(canon, of(AGING_SUMMARY)))
-    control = summary.groupBy(*SNAP).agg(F.first("grand_total").alias("amount"))
+    control = summary.groupBy(*keys).agg(F.first("grand_total").alias("amount"))
     summary = summary.filter(F.col("customer_key").isNotNull())
     detail = stage("rb_detail", cn.readback_items(canon, of(AGING_DETAIL)))
     oi = stage("rb_open_items", cn.readback_items(canon, of(OPEN_INVOICES)))
 
     def item_sum(items, t):
-        sums = items.groupBy(*SNAP).agg(F.sum("open_balance").cast(MONEY).alias("amount"))
-        return of(t).select(*SNAP).join(sums, SNAP, "left").select(*SNAP, F.coalesce("amount", zero()).alias("amount"))
+        sums = items.groupBy(*keys).agg(F.sum("open_balance").cast(MONEY).alias("amount"))
+        return of(t).select(*keys).join(sums, keys, "left").select(*keys, F.coalesce("amount", zero()).alias("amount"))
 
     endings = stage("rb_endings", cn.readback_customer_endings(canon, of(CUSTOMER_BALANCE_DETAIL)))
-    cbd_total = endings.groupBy(*SNAP).agg(F.first("batch_total").alias("amount"))
+    cbd_total = endings.groupBy(*keys).agg(F.first("batch_total").alias("amount"))
     return chk.ArInputs(
         snapshots=snapshots, summary=summary, detail=detail, open_items=oi, control=control,
         detail_printed=item_sum(detail, AGING_DETAIL), oi_printed=item_sum(oi, OPEN_INVOICES), cbd_total=cbd_total,
     )
 
 
-def canonical_ar_checks(canon: cn.Canonical, wanted: DataFrame, tolerance=TOLERANCE, stage=_same) -> DataFrame:
-    metrics = stage("ar_metrics", chk.ar_metrics(canonical_ar_inputs(canon, stage("ar_wanted", wanted), stage), tolerance))
-    return chk.ar_checks(metrics, tolerance, missing_fails_all=True, missing_detail="missing_batch")
+def canonical_ar_checks(canon: cn.Canonical, wanted: DataFrame, tolerance=TOLERANCE, stage=_same, keys: list[str] = SNAP) -> DataFrame:
+    metrics = stage("ar_metrics", chk.ar_metrics(canonical_ar_inputs(canon, stage("ar_wanted", wanted), stage, keys), tolerance, keys))
+    return chk.ar_checks(metrics, tolerance, missing_fails_all=True, missing_detail="missing_batch", keys=keys)
 
 
 CASH_KEYS = ["tenant_id", "as_of_date", "gl_batch_id"]

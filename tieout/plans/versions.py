@@ -6,15 +6,17 @@ the history then says which of them counted when.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.config import AGING_DETAIL, AGING_SUMMARY, AR_TYPES, BALANCE_SHEET, CASH_TYPES, CUSTOMER_BALANCE_DETAIL, MONEY, OPEN_INVOICES, TOLERANCE
-from tieout.operators import checks, history, quality, totals
-from tieout.operators.canonical import chosen_fingerprints
+from tieout.config import AGING_DETAIL, AGING_SUMMARY, AR_TYPES, BALANCE_SHEET, CASH_TYPES, CUSTOMER_BALANCE_DETAIL, GENERAL_LEDGER, MONEY, OPEN_INVOICES, TOLERANCE
+from tieout.operators import checks, history, publishing, quality, totals
+from tieout.operators.canonical import Canonical, chosen_fingerprints, receivables_rows
 from tieout.plans.context import Close, shared_close
+from tieout.plans.loads import NO_RUN, canonical_ar_checks, canonical_cash_checks
 from tieout.plans.store import Store, new_run_id
 from tieout.session import fresh_folder
 from tieout.sources.discovery import report_type_of
@@ -105,6 +107,28 @@ class Versions(Close):
             control=printed(AGING_SUMMARY), detail_printed=printed(AGING_DETAIL), oi_printed=printed(OPEN_INVOICES), cbd_total=balance_total,
         )
 
+    def stored_ar_checks(self, files: DataFrame) -> DataFrame:
+        """The receivables gate over the table rows that ``files`` (VERSION, report_type, path) would load."""
+        wanted = files.select(*VERSION, "report_type", F.col("path").alias("batch_id"))
+        empty = Canonical.empty(self.spark)
+        rows = receivables_rows(self, files.select("path", "report_type", F.col("path").alias("batch_id")).distinct(), empty.customers, NO_RUN)
+        written = {name: self._staged(f"dated_{name}", getattr(rows, name)) for name in ("customers", "aging_snapshots", "ar_ledger", "invoices")}
+        canon = replace(rows, batches=wanted.select("batch_id", "tenant_id").distinct(), **written)
+        return canonical_ar_checks(canon, wanted, self.tolerance, self._staged, VERSION)
+
+    def stored_cash_checks(self, files: DataFrame) -> DataFrame:
+        """The cash gate over the cash accounts that the workbooks in ``files`` (VERSION, report_type, path) would load."""
+
+        def of(report_type: str, accounts: DataFrame) -> DataFrame:
+            return files.filter(F.col("report_type") == report_type).select(*VERSION, "path").join(accounts, "path").drop("path")
+
+        sheets = totals.bs_cash_by_account(self.bs_accounts, self.account_roles).select("path", "account_number", F.col("amount").alias("bs_balance"))
+        ledgers = self.cash_endings.select("path", "account_number", F.col("ending").alias("ending_balance"))
+        accounts = of(GENERAL_LEDGER, ledgers).join(of(BALANCE_SHEET, sheets), [*VERSION, "account_number"], "left")
+        canon = replace(Canonical.empty(self.spark), cash_accounts=accounts.withColumnRenamed("version", "batch_id"))
+        pairs = files.select(*SNAP, F.col("version").alias("gl_batch_id")).distinct()
+        return canonical_cash_checks(canon, pairs, self.tolerance, self._staged).withColumnRenamed("gl_batch_id", "version")
+
 
 def _versions(spark: SparkSession, folder: str) -> Versions:
     return shared_close(spark, folder, Versions)
@@ -197,3 +221,23 @@ def cash_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
         return F.when(ledger.isNotNull() | sheet.isNotNull(), F.coalesce(both, F.lit(False))).alias(f"ties_{version}")
 
     return accounts.withColumns({"ties_before": ties("before"), "ties_after": ties("after")})
+
+
+def publish_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each tenant's dashboard showed on any past day, and which checks kept it from changing.
+
+    One row per tenant and day on which a file became current, as if the gated publish had run that evening.
+    """
+    v = _versions(spark, folder)
+    days = v._staged("publish_days", publishing.publish_days(v.history))
+    files = v._staged("publish_files", publishing.end_of_day_files(v.history, days))
+    gated = v._staged("gated_files", files.select(*VERSION, "side", "files").distinct().select(*VERSION, "side", F.inline("files")))
+
+    def failures(side: str, gate: DataFrame) -> DataFrame:
+        return gate.filter("NOT passed").select(*VERSION, F.concat(F.lit(f"{side}_"), F.col("check_no")).alias("failed"))
+
+    failed = failures("ar", v.stored_ar_checks(gated.filter("side = 'ar'"))).unionByName(
+        failures("cash", v.stored_cash_checks(gated.filter("side = 'cash'")))
+    )
+    sums = v.summary.groupBy("path").agg(totals.money_sum("total").alias("total"))
+    return publishing.publish_history(days, files, failed, sums)

@@ -7,6 +7,8 @@ address (A1 is 0, 0), ``kind`` one of formula, text, bool, date, number, and
 ``value`` as text.  Formulas stay formulas (their cached result is ignored);
 numbers with a date format become ISO dates.  Everything after the cells
 (sections, accounts, amounts) is ordinary Spark work.
+
+A sheet is read row by row, so memory does not grow with its length.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import re
 import zipfile
 import zlib
 import xml.etree.ElementTree as ET
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -105,22 +108,32 @@ def _epoch(zf: zipfile.ZipFile) -> dt.datetime:
     return dt.datetime(1899, 12, 30)
 
 
+def _elements(zf: zipfile.ZipFile, part: str, parent: str, name: str):
+    """Each ``name`` element of ``parent`` in an XML part; it is dropped before the next one is read."""
+    holder = None
+    with zf.open(part) as xml:
+        for event, node in ET.iterparse(xml, ("start", "end")):
+            if event == "start" and node.tag == _MAIN + parent:
+                holder = node
+            elif event == "end" and holder is not None:
+                if node is holder:
+                    holder = None
+                elif node.tag == _MAIN + name:
+                    yield node
+                    holder.clear()
+
+
 def sheet_cells(content: bytes):
     """Yield (row_idx, col_idx, kind, value) for the active sheet of a workbook."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     part = _active_sheet_part(zf)
     shared = []
     if "xl/sharedStrings.xml" in zf.namelist():
-        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        shared = [_text_of(si) for si in sst.findall(f"{_MAIN}si")]
+        shared = [_text_of(si) for si in _elements(zf, "xl/sharedStrings.xml", "sst", "si")]
     dated = _date_styles(zf)
     epoch = _epoch(zf)
-    sheet = ET.fromstring(zf.read(part))
-    data = sheet.find(f"{_MAIN}sheetData")
-    if data is None:
-        return
     next_row = 0
-    for row in data.findall(f"{_MAIN}row"):
+    for row in _elements(zf, part, "sheetData", "row"):
         r_attr = row.get("r")
         row_idx = int(r_attr) - 1 if r_attr else next_row
         next_row = row_idx + 1
@@ -181,21 +194,60 @@ UNREADABLE_ROW = -1
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, RuntimeError, NotImplementedError, ET.ParseError, LookupError, ValueError, EOFError, OSError)
 
 
+# Rows of a workbook that go on together.
+_BATCH_ROWS = 4096
+
+
+class _Unordered(Exception):
+    """The rows of a sheet do not ascend."""
+
+
+def _sheet_rows(content: bytes):
+    """Yield (row_idx, cells by column) in the order of the sheet; a repeated column keeps its last cell."""
+    last = -1
+    for row_idx, cells in groupby(sheet_cells(content), lambda cell: cell[0]):
+        if row_idx <= last:
+            raise _Unordered
+        last = row_idx
+        yield row_idx, {col: (kind, value) for _, col, kind, value in cells}
+
+
+def _sorted_rows(content: bytes):
+    by_row: dict[int, dict[int, tuple]] = {}
+    for row_idx, col, kind, value in sheet_cells(content):
+        by_row.setdefault(row_idx, {})[col] = (kind, value)
+    return iter(sorted(by_row.items()))
+
+
+def _readable_rows(content: bytes):
+    """The rows of a workbook, or one row numbered ``UNREADABLE_ROW`` if any part of it is damaged.
+
+    Short sheets are read once.  Long ones are read through before any row goes on, then again.
+    """
+    read = _sheet_rows
+    try:
+        try:
+            rows = read(content)
+            start = list(islice(rows, _BATCH_ROWS))
+            longer = sum(1 for _ in rows)
+        except _Unordered:  # no program writes such sheets; they are sorted in memory
+            read, longer = _sorted_rows, 1
+            read(content)
+    except _UNREADABLE:
+        return iter([(UNREADABLE_ROW, {})])
+    return read(content) if longer else iter(start)
+
+
 def _rows_of_batches(batches):
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content")):
-            try:
-                by_row: dict[int, dict[int, tuple]] = {}
-                for r, c, kind, value in sheet_cells(content.as_py() or b""):
-                    by_row.setdefault(r, {})[c] = (kind, value)
-            except _UNREADABLE:
-                by_row = {UNREADABLE_ROW: {}}
-            rows = sorted(by_row)
-            cells = [[{"col_idx": c, "kind": k, "value": v} for c, (k, v) in sorted(by_row[r].items())] for r in rows]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([path.as_py()] * len(rows), pa.string()), pa.array(rows, pa.int32()), pa.array(cells, _ARROW_SCHEMA.field("cells").type)],
-                schema=_ARROW_SCHEMA,
-            )
+            sheet = _readable_rows(content.as_py() or b"")
+            while rows := list(islice(sheet, _BATCH_ROWS)):
+                cells = [[{"col_idx": c, "kind": k, "value": v} for c, (k, v) in sorted(row.items())] for _, row in rows]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path.as_py()] * len(rows), pa.string()), pa.array([r for r, _ in rows], pa.int32()), pa.array(cells, _ARROW_SCHEMA.field("cells").type)],
+                    schema=_ARROW_SCHEMA,
+                )
 
 
 def xlsx_sheet_rows(workbooks: DataFrame) -> DataFrame:
