@@ -9,6 +9,7 @@ writing them.  Both use the same planning functions.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 from functools import cached_property
 
@@ -231,7 +232,7 @@ STAMP_COLUMNS = [
 class Refresh:
     decisions: DataFrame
     stamps: DataFrame           # new stamps of this run
-    marts: dict[str, DataFrame]  # published rows for refreshed tenants
+    marts: dict[str, Callable[[], DataFrame]]  # build the published rows of refreshed tenants
 
 
 def plan_refresh(canon: cn.Canonical, tenants: DataFrame, refreshed_at: dt.datetime, prior_stamps: DataFrame | None,
@@ -297,13 +298,13 @@ def plan_refresh(canon: cn.Canonical, tenants: DataFrame, refreshed_at: dt.datet
     aging = marts.customer_aging(canon, current)
     cur_cash = cash_pair.join(ok, "tenant_id", "left_semi")
     published = {
-        "ar_aging_by_customer": marts.ar_aging_by_customer(aging.join(ok, "tenant_id", "left_semi")),
-        "top_overdue": marts.top_overdue(aging).join(ok, "tenant_id", "left_semi"),
-        "ar_summary": marts.ar_summary(canon, current, every_stamp).join(ok, "tenant_id", "left_semi"),
-        "credits_unapplied": marts.credits_unapplied(aging).join(ok, "tenant_id", "left_semi"),
-        "ar_trend": marts.ar_trend(canon, snaps).join(ok, "tenant_id", "left_semi"),
-        "cash_by_account": marts.cash_by_account(canon, cur_cash),
-        "cash_summary": marts.cash_summary(canon, cur_cash, every_stamp),
+        "ar_aging_by_customer": lambda: marts.ar_aging_by_customer(aging.join(ok, "tenant_id", "left_semi")),
+        "top_overdue": lambda: marts.top_overdue(aging).join(ok, "tenant_id", "left_semi"),
+        "ar_summary": lambda: marts.ar_summary(canon, current, every_stamp).join(ok, "tenant_id", "left_semi"),
+        "credits_unapplied": lambda: marts.credits_unapplied(aging).join(ok, "tenant_id", "left_semi"),
+        "ar_trend": lambda: marts.ar_trend(canon, snaps).join(ok, "tenant_id", "left_semi"),
+        "cash_by_account": lambda: marts.cash_by_account(canon, cur_cash),
+        "cash_summary": lambda: marts.cash_summary(canon, cur_cash, every_stamp),
     }
     return Refresh(decisions, stamps, published)
 
@@ -374,8 +375,8 @@ def run_refresh(spark: SparkSession, folder: str, store_root: str, refreshed_at:
     order = store.next_seq()
     plan = plan_refresh(canon, c.tenants, refreshed_at or clock_of(c), prior, order, stage=c._staged)
     decisions = plan.decisions
-    for name, df in plan.marts.items():
-        store.append(f"marts/{name}", df.withColumn("run_id", F.lit(run_id)))
+    for name, build in plan.marts.items():
+        store.append(f"marts/{name}", build().withColumn("run_id", F.lit(run_id)))
     store.append("stamps", plan.stamps.withColumn("run_id", F.lit(run_id)))
     store.commit(run_id, "refresh")
     return decisions

@@ -279,12 +279,12 @@ def cash_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def ar_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One receivables headline row per refreshed tenant."""
-    return _refresh(spark, folder).marts["ar_summary"]
+    return _refresh(spark, folder).marts["ar_summary"]()
 
 
 def cash_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One cash headline row per tenant with a cash stamp."""
-    return _refresh(spark, folder).marts["cash_summary"]
+    return _refresh(spark, folder).marts["cash_summary"]()
 
 
 def refresh_stamps(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,4 +372,4 @@ def published_top_overdue(spark: SparkSession, folder: str) -> DataFrame:
     folder; only tenants whose canonical AR gate (and cash gate, when cash
     is loaded) passes on their latest complete snapshot are listed.
     """
-    return _refresh(spark, folder).marts["top_overdue"]
+    return _refresh(spark, folder).marts["top_overdue"]()
