@@ -31,6 +31,7 @@ def test_each_problem_is_listed_once(spark, faulty):
     assert found == {
         (fx.AS_OF, "ar_1", None, ten, None),
         (fx.AS_OF, "ar_4", "1 - 30", ten, None),
+        (fx.AS_OF, "ar_5", None, -ten, None),
         (fx.AS_OF, "ar_6", "beta, llc", ten, 2),
         (fx.AS_OF, "cash_1", None, Decimal("-39.0000"), None),
         (fx.AS_OF, "cash_2", "10100", Decimal("-40.0000"), None),
@@ -38,7 +39,7 @@ def test_each_problem_is_listed_once(spark, faulty):
         (EARLIER, "missing_report", OPEN_INVOICES, None, None),
         (EARLIER, "missing_report", BALANCE_SHEET, None, None),
         (EARLIER, "detail_item_parse", None, None, 2),
-    } | {row for row in found if row[1] in ("ar_3", "ar_5")}
+    }
     assert len(rows) == len(found)
     paths = {r["problem"]: r["path"] for r in rows if r["path"]}
     assert "Aging-Summary" in paths["ar_6"] and "Aging-Detail" in paths["detail_item_parse"]
