@@ -120,7 +120,7 @@ def test_strings_of_earlier_documents(docs, corpus, anchor_rows):
 def test_copies_of_a_common_passage_do_not_meet_in_one_task(spark, monkeypatch):
     find = substrings._find
 
-    def bounded(length):
+    def bounded(length, first_stays):
         def run(segments, number, doc):
             assert len(number) < 5000
             return find(length)(segments, number, doc)

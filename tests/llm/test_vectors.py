@@ -37,13 +37,14 @@ def test_linked_vectors(spark):
 
 def test_top_k_with_ties(spark):
     rng = np.random.default_rng(9)
-    points = rng.integers(-3, 4, size=(300, 6))
-    df = spark.createDataFrame([(i, [int(v) for v in p]) for i, p in enumerate(points)] + [(900, None), (901, [1, None])], "vec_id bigint, embedding array<bigint>")
+    points = dict(zip(range(-1, 299), rng.integers(-3, 4, size=(300, 6))))  # an id may be negative
+    points[-1] = points[50] * 2
+    df = spark.createDataFrame([(i, [int(v) for v in p]) for i, p in points.items()] + [(900, None), (901, [1, None])], "vec_id bigint, embedding array<bigint>")
     got = {}
     for r in search_top_k(df, df.filter("vec_id % 50 = 0"), k=7, block_rows=40).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
-    for q in range(0, 300, 50):
-        scores = sorted(((-int(p @ points[q]), i) for i, p in enumerate(points) if i != q))[:7]
+    for q in range(0, 299, 50):
+        scores = sorted(((-int(p @ points[q]), i) for i, p in points.items() if i != q))[:7]
         assert got.pop(q) == [(i, -s) for s, i in scores]
     assert not got
 

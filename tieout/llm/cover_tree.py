@@ -65,7 +65,7 @@ def cover_tree(points: np.ndarray, leaf: int = 32) -> Tree:
 
 
 def top_scores(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and ids of each query's ``k`` best points, its own id aside; unused places have id -1.
+    """Scores and ids of each query's ``k`` best points, its own id aside; unused places have the smallest score there is.
 
     Ties go to the smaller id.  All components are whole numbers.
     """
@@ -136,7 +136,7 @@ def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows
         asked, query_ids, points, ids = sides
         score, named = top_scores(asked.astype(np.float64), query_ids, points.astype(np.float64), ids, k)
         found = pd.DataFrame({"query_id": np.repeat(query_ids, k), "vec_id": named.ravel(), "score": score.ravel()})
-        return found[found["vec_id"] != -1]
+        return found[found["score"] != np.iinfo(np.int64).min]  # an id may be -1, too
 
     pairs = blocks(queries, "query_block", "queries").join(blocks(vectors, "block", "vectors"), "width")
     found = pairs.groupBy("width", "query_block", "block").applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")
