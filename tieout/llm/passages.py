@@ -8,8 +8,8 @@ All copies of a window meet in one shard, where an exact index of the shard's te
 
 An anchor inside a very common passage would bring a share of the whole corpus to one shard,
 and merging equal segments would not help: where the passage ends, each document goes on
-differently.  Runs of such crowded anchors stay apart.  Equal ones are counted, one of each is
-cut into windows, and the windows are counted by anchor and hash, 128 bits together.
+differently.  Runs of such crowded anchors stay apart.  Equal ones are counted, first within
+parts of the corpus and then over all of them; one of each is cut into windows, and the windows are counted by anchor and hash, 128 bits together.
 """
 
 from __future__ import annotations
@@ -83,21 +83,39 @@ def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
     return doc[first], start[first], reach[np.append(first[1:], len(doc)) - 1]
 
 
+def _one_list(columns: dict[str, np.ndarray]) -> pa.Array:
+    """A list column of one row, which holds all values of the columns as structs."""
+    values = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in columns.values()], names=list(columns))
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def _crowded_spans(texts: DataFrame, keys: DataFrame, read: Callable[[pa.Array], Symbols], length: int, gram: int, first_stays: bool) -> DataFrame:
-    """Spans of repeated windows among the runs of the anchors ``keys`` lists for each document."""
+    """Spans of repeated windows among the runs of the anchors ``keys`` lists for each document.
+
+    Documents are taken in parts of about a megabyte.  A part names each distinct run once, so
+    what is exchanged for a common passage grows with the parts that have it, not with its copies.
+    """
 
     def runs_of(batches):
         for whole in batches:
-            for batch in slices(whole):
+            for batch in slices(whole, most_bytes=1_000_000):
                 symbols = read(batch.column("text"))
                 runs = anchored_runs(symbols, length, gram)
                 wanted = np.isin(runs.key, batch.column("keys").flatten().to_numpy(zero_copy_only=False))
-                key, doc, start, count = (x[wanted] for x in runs)
-                at = symbols.first[doc] + start
+                key, row, start, count = (x[wanted] for x in runs)
+                if not len(key):
+                    continue
+                at = symbols.first[row] + start
                 segment = range_hashes(symbols.hashes, at, at + count + length - 1).view(np.int64)
+                doc = batch.column("doc_id").to_numpy()[row]
+                order = np.lexsort((start, doc, segment, key))
+                new = np.concatenate([[True], (np.diff(key[order]) != 0) | (np.diff(segment[order]) != 0)])
+                number, first = np.empty(len(order), np.int64), order[new]
+                number[order] = np.cumsum(new) - 1
+                segments = {"key": key[first], "segment": segment[first], "doc_id": doc[first], "start": start[first], "windows": count[first], "copies": np.bincount(number)}
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(segment), batch.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(count)],
-                    names=["key", "segment", "doc_id", "start", "windows"],
+                    [pa.array([batch.column("doc_id")[0].as_py()]), _one_list({"doc_id": doc, "start": start, "number": number}), _one_list(segments)],
+                    names=["part", "runs", "segments"],
                 )
 
     def windows_of(batches):
@@ -118,24 +136,36 @@ def _crowded_spans(texts: DataFrame, keys: DataFrame, read: Callable[[pa.Array],
 
     def spans_of(batches):
         for batch in batches:
-            run = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("marks")).to_numpy())
-            place, earliest = (x.to_numpy() for x in batch.column("marks").flatten().flatten())
-            doc, window = batch.column("doc_id").to_numpy()[run], batch.column("start").to_numpy()[run] + place
-            marked = earliest < doc if first_stays else np.ones(len(doc), bool)
-            spans = _merged(doc[marked], window[marked], window[marked] + length)
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in spans], names=["doc_id", "start", "end"])
-
-    runs = staged(texts.join(keys, "doc_id").mapInArrow(runs_of, "key bigint, segment bigint, doc_id bigint, start bigint, windows bigint"), "crowded")
-    distinct = runs.groupBy("key", "segment").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"), F.min("windows").alias("windows"), F.count(F.lit(1)).alias("copies")
+            for runs, found in zip(batch.column("runs"), batch.column("found")):
+                doc, start, number = (x.to_numpy() for x in runs.values.flatten())
+                known, marks = found.values.flatten()
+                sizes = pc.list_value_length(marks).to_numpy()
+                place, earliest = (x.to_numpy() for x in marks.flatten().flatten())
+                first, count = np.zeros((2, number.max() + 1), np.int64)
+                first[known.to_numpy()], count[known.to_numpy()] = np.cumsum(sizes) - sizes, sizes
+                at, run = ranges(first[number], count[number])
+                if first_stays:
+                    later = earliest[at] < doc[run]
+                    at, run = at[later], run[later]
+                window = start[run] + place[at]
+                spans = _merged(doc[run], window, window + length)
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in spans], names=["doc_id", "start", "end"])
+
+    run, segment = "doc_id bigint, start bigint, number bigint", "key bigint, segment bigint, doc_id bigint, start bigint, windows bigint, copies bigint"
+    parts = staged(texts.join(keys, "doc_id").mapInArrow(runs_of, f"part bigint, runs array<struct<{run}>>, segments array<struct<{segment}>>"), "crowded")
+    segments = parts.select("part", F.posexplode("segments").alias("number", "of")).select("part", "number", "of.*")
+    distinct = segments.groupBy("key", "segment").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"), F.min("windows").alias("windows"), F.sum("copies").alias("copies")
     )
     chosen = distinct.groupBy("doc_id").agg(F.collect_list(F.struct("key", "segment", "start", "windows", "copies")).alias("runs"))
     cut = texts.join(chosen, "doc_id").mapInArrow(windows_of, "key bigint, segment bigint, place bigint, window bigint, copies bigint, doc_id bigint")
     windows = staged(cut, "windows")
     again = windows.groupBy("key", "window").agg(F.sum("copies").alias("times"), F.min("doc_id").alias("earliest")).filter("times > 1")
     marks = windows.join(again, ["key", "window"]).groupBy("key", "segment").agg(F.collect_list(F.struct("place", "earliest")).alias("marks"))
-    # Written first, so that the join below can split a segment with very many runs.
-    return runs.join(staged(marks, "marks"), ["key", "segment"]).select("doc_id", "start", "marks").mapInArrow(spans_of, "doc_id bigint, start bigint, end bigint")
+    # Written first, so that the join below can split a segment that very many parts have.
+    met = segments.select("part", "number", "key", "segment").join(staged(marks, "marks"), ["key", "segment"])
+    found = met.groupBy("part").agg(F.collect_list(F.struct(F.col("number").cast("bigint").alias("number"), "marks")).alias("found"))
+    return parts.select("part", "runs").join(found, "part").mapInArrow(spans_of, "doc_id bigint, start bigint, end bigint")
 
 
 def repeated_spans(
