@@ -148,3 +148,14 @@ def test_rows_out_of_order_are_sorted():
     (batch,) = _rows_of_batches([pa.RecordBatch.from_pydict({"path": ["odd"], "content": [out.getvalue()]})])
     assert batch.column("row_idx").to_pylist() == [0, 2]
     assert [[c["value"] for c in row] for row in batch.column("cells").to_pylist()] == [["1"], ["3", "4"]]
+
+
+def test_every_file_is_tokenised_in_one_pass(spark):
+    # Made-up texts: plain records, and a quoted line break.
+    texts = [("plain.csv", "detail", "a,b\n\nc\n"), ("quoted.csv", "summary", 'x,"1\n2"\n')]
+    grid = csv_cell_grid(spark.createDataFrame(texts, "path string, report_type string, text string"), keep=["report_type"])
+    plan = grid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "Join" not in plan and "Union" not in plan
+    assert sorted(map(tuple, grid.collect())) == [
+        ("plain.csv", "detail", 0, ["a", "b"]), ("plain.csv", "detail", 1, [""]), ("plain.csv", "detail", 2, ["c"]), ("quoted.csv", "summary", 0, ["x", "1\n2"]),
+    ]
