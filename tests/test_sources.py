@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.landing_fixture import balance_sheet, workbook
+from tieout.config import DETAIL_COLUMNS
+from tieout.operators.reports import classify_aging_detail
 from tieout.sources.csv_grid import csv_cell_grid
 from tieout.sources.decoding import decode_files
 from tieout.sources.fingerprint import fingerprint_files
@@ -159,3 +161,18 @@ def test_every_file_is_tokenised_in_one_pass(spark):
     assert sorted(map(tuple, grid.collect())) == [
         ("plain.csv", "detail", 0, ["a", "b"]), ("plain.csv", "detail", 1, [""]), ("plain.csv", "detail", 2, ["c"]), ("quoted.csv", "summary", 0, ["x", "1\n2"]),
     ]
+
+
+def test_only_bad_rows_keep_their_cells_while_items_are_sorted(spark):
+    def row(idx, **at):
+        cells = [""] * 20
+        for place, text in at.items():
+            cells[DETAIL_COLUMNS[place]] = text
+        return ("t", dt.date(2026, 5, 31), "aging_detail", "d.csv", idx, cells)
+
+    rows = [row(0, section="Current"), row(1, type="Invoice", date="5/1/2026", balance="7.00"), row(2, type="Invoice", date="5/1/2026", balance="?")]
+    grid = spark.createDataFrame(rows, "tenant_id string, as_of_date date, report_type string, path string, row_idx int, cells array<string>")
+    got = {r["row_idx"]: r for r in classify_aging_detail(grid).collect()}
+    assert [got[i]["bucket"] for i in range(3)] == ["Current"] * 3
+    assert [got[i]["rule"] for i in range(3)] == [None, None, "detail_item_parse"]
+    assert [got[i]["raw"] for i in range(3)] == [None, None, rows[2][-1]]
