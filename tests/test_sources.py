@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.landing_fixture import balance_sheet, workbook
-from tieout.config import DETAIL_COLUMNS
-from tieout.operators.reports import classify_aging_detail
+from tieout.config import DETAIL_COLUMNS, OPEN_INVOICE_COLUMNS
+from tieout.operators.reports import HEADINGS, classify_aging_detail, classify_open_invoices
 from tieout.sources.csv_grid import csv_cell_grid
 from tieout.sources.decoding import decode_files
 from tieout.sources.fingerprint import fingerprint_files
@@ -176,3 +176,30 @@ def test_only_bad_rows_keep_their_cells_while_items_are_sorted(spark):
     assert [got[i]["bucket"] for i in range(3)] == ["Current"] * 3
     assert [got[i]["rule"] for i in range(3)] == [None, None, "detail_item_parse"]
     assert [got[i]["raw"] for i in range(3)] == [None, None, rows[2][-1]]
+
+
+def test_sections_are_filled_down_while_exports_are_read(spark):
+    # Made-up exports: titles, sections that follow each other, a total between them, an item before any section.
+    detail = [{"section": "Current", "type": "Type"}, {"type": "Invoice"}, {"section": " 1 - 30 "}, {"type": "Invoice"}, {"section": "Total 1 - 30"}, {"type": "Credit"}, {"section": "> 90"}, {}]
+    invoices = [{"type": "Type"}, {"type": "Invoice"}, {"customer": " A  Ltd. "}, {"type": "Invoice"}, {"customer": "Total A  Ltd."}, {"type": "Invoice"}, {"customer": "TOTAL"}, {"customer": "B", "type": "Invoice"}]
+    cases = [
+        ("aging_detail", DETAIL_COLUMNS, detail, classify_aging_detail, "bucket", [None, None, "1 - 30", "1 - 30", "1 - 30", "1 - 30", "> 90", "> 90"]),
+        ("open_invoices", OPEN_INVOICE_COLUMNS, invoices, classify_open_invoices, "customer_raw", [None, None] + ["A  Ltd."] * 6),
+    ]
+    for report_type, columns, records, classify, name, expected in cases:
+        text = "".join(",".join({columns[k]: v for k, v in record.items()}.get(i, "") for i in range(20)) + "\n" for record in records)
+        files = spark.createDataFrame([("t", dt.date(2026, 5, 31), report_type, "f.csv", text)], "tenant_id string, as_of_date date, report_type string, path string, text string")
+        read = classify(csv_cell_grid(files, keep=["tenant_id", "as_of_date", "report_type"], heading=HEADINGS[report_type]))
+        plan = read._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Window" not in plan
+        rows = read.orderBy("row_idx").collect()
+        assert [r[name] for r in rows] == expected
+        looked_up = classify(csv_cell_grid(files, keep=["tenant_id", "as_of_date", "report_type"]))
+        assert rows == looked_up.select(*read.columns).orderBy("row_idx").collect()
+
+
+def test_windows_text_keeps_its_lines(spark):
+    text = "café,€5\r\n\n“quoted”\nplain\n\n"
+    rows = [("w.csv", "w.csv", text.encode("cp1252"))]
+    got = decode_files(spark.createDataFrame(rows, "path string, file_name string, content binary")).first()
+    assert (got["encoding"], got["refused"], got["text"]) == ("cp1252", False, text)
