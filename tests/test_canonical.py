@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import landing_fixture as fx
+from tieout.operators import canonical
 from tieout.plans import loads, tables
+from tieout.plans.context import Close
 from tieout.plans.store import Store
 
 
@@ -29,6 +31,20 @@ def test_first_load_rows(spark, clean_folder):
     assert customers["acme supply"] == ("Acme  Supply", None)
 
 
+def test_registry_entries_count_facts_that_are_written(spark, clean_folder):
+    c, staged = Close(spark, clean_folder), {}
+
+    def stage(name, df):
+        staged[name] = c._staged(name, df)
+        return staged[name]
+
+    _, _, new = canonical.plan_ar_load(c, canonical.Canonical.empty(spark), "run", stage=stage)
+    read = set(new.batches.inputFiles())
+    assert read >= {*staged["ar_ar_ledger"].inputFiles(), *staged["ar_aging_snapshots"].inputFiles()}
+    assert not read & {*c.detail_rows.inputFiles(), *c.summary_rows.inputFiles()}
+    assert sum(r["row_count"] for r in new.batches.collect()) == new.ar_ledger.count() + new.aging_snapshots.count()
+
+
 def test_canonical_gates_pass_and_marts(spark, clean_folder):
     gate = tables.canonical_ar_gate(spark, clean_folder).collect()
     assert len(gate) == 6 and all(r["passed"] for r in gate)

@@ -79,8 +79,8 @@ class Canonical:
         return Canonical(**{f.name: getattr(self, f.name).unionByName(getattr(other, f.name)) for f in fields(self)})
 
 
-# Tables each half of a load writes new rows to.
-AR_TABLES = ["batches", "customers", "aging_snapshots", "ar_ledger", "invoices"]
+# Tables each half of a load writes new rows to; receivables also have registry entries.
+AR_FACTS = ["customers", "aging_snapshots", "ar_ledger", "invoices"]
 CASH_TABLES = ["batches", "gl_accounts", "cash_accounts", "cash_snapshots"]
 
 
@@ -263,7 +263,8 @@ def receivables_rows(c, files: DataFrame, existing: DataFrame, run_id: str) -> C
 def plan_ar_load(c, store: Canonical, run_id: str, stage=None) -> tuple[DataFrame, DataFrame, Canonical]:
     """Decide every chosen AR file and plan the rows a load appends.
 
-    Returns (file outcomes, snapshot outcomes, new canonical rows).
+    Returns (file outcomes, snapshot outcomes, new canonical rows).  With ``stage``
+    the new facts are staged already, the registry entries are not.
     """
     files = chosen_fingerprints(c, AR_TYPES)
     refused = first_rule(ar_refusals(c), AR_RULE_ORDER)
@@ -276,6 +277,8 @@ def plan_ar_load(c, store: Canonical, run_id: str, stage=None) -> tuple[DataFram
     lp = loaded.select("path", "report_type", "batch_id")
 
     rows = receivables_rows(c, lp, store.customers, run_id)
+    if stage is not None:  # facts come before registry entries, which count them
+        rows = replace(rows, **{name: stage(f"ar_{name}", getattr(rows, name)) for name in AR_FACTS})
     run = F.lit(run_id)
     counts = reduce(DataFrame.unionByName, [df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")) for df in (rows.aging_snapshots, rows.ar_ledger)])
     batches = loaded.join(counts, "batch_id", "left").select(
