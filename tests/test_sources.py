@@ -1,16 +1,18 @@
 import datetime as dt
 import io
+import random
 import re
 import tracemalloc
 import zipfile
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.landing_fixture import balance_sheet, workbook
 from tieout.config import DETAIL_COLUMNS, OPEN_INVOICE_COLUMNS
 from tieout.operators.reports import HEADINGS, classify_aging_detail, classify_open_invoices
-from tieout.sources.csv_grid import csv_cell_grid
+from tieout.sources.csv_grid import _read, _split, csv_cell_grid
 from tieout.sources.decoding import decode_files
 from tieout.sources.fingerprint import fingerprint_files
 from tieout.sources.xlsx_grid import UNREADABLE_ROW, _rows_of_batches, xlsx_cell_grid, xlsx_sheet_rows
@@ -67,6 +69,19 @@ def test_csv_grid_matches_standard_reader_on_many_endings(spark):
         assert grid(spark, text) == expected, text
 
 
+def test_files_are_split_at_once_like_the_standard_reader_splits_them():
+    made_up = random.Random(5)  # texts of random separators and quotes, made up for this test
+    pieces = ["a", "é", " ", '"', '""', ",", '","', "\n", "\r", "\r\n"]
+    split = 0
+    for _ in range(20_000):
+        text = "".join(made_up.choices(pieces, k=made_up.randint(0, 9)))
+        records = _split(np.frombuffer(text.encode(), np.uint8))
+        if records is not None:
+            split += 1
+            assert records.to_pylist() == _read(text).to_pylist(), text
+    assert split > 5_000
+
+
 def test_csv_grid_quoted_line_break_matches_standard_reader(spark):
     text = 'x,"two\nlines",y\nnext,row\n'
     assert grid(spark, text) == [(0, ["x", "two\nlines", "y"]), (1, ["next", "row"])]
