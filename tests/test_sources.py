@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.landing_fixture import balance_sheet, workbook
 from tieout.config import DETAIL_COLUMNS, OPEN_INVOICE_COLUMNS
-from tieout.operators.reports import HEADINGS, classify_aging_detail, classify_open_invoices
+from tieout.operators.reports import HEADINGS, classify_aging_detail, classify_aging_summary, classify_customer_balance_detail, classify_open_invoices
 from tieout.sources.csv_grid import _read, _split, csv_cell_grid
 from tieout.sources.decoding import decode_files
 from tieout.sources.fingerprint import fingerprint_files
@@ -82,6 +82,15 @@ def test_files_are_split_at_once_like_the_standard_reader_splits_them():
     assert split > 5_000
 
 
+def test_code_that_classifies_rows_is_short_enough_to_be_compiled(spark, capsys):
+    texts = [f"string(id) AS {name}" for name in ("tenant_id", "report_type", "path", "section")]
+    grid = spark.range(1).selectExpr(*texts, "date_from_unix_date(int(id)) AS as_of_date", "int(id) AS row_idx", "split(string(id), ',') AS cells")
+    for classify in (classify_aging_detail, classify_open_invoices, classify_customer_balance_detail, classify_aging_summary):
+        classify(grid).explain(mode="codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000, classify.__name__  # the JVM interprets longer methods
+
+
 def test_csv_grid_quoted_line_break_matches_standard_reader(spark):
     text = 'x,"two\nlines",y\nnext,row\n'
     assert grid(spark, text) == [(0, ["x", "two\nlines", "y"]), (1, ["next", "row"])]

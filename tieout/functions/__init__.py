@@ -2,6 +2,7 @@
 
 Each function takes and returns ``pyspark.sql.Column`` objects built only from
 built-in Spark functions, so they stay inside whole-stage code generation.
+``with_money`` adds such columns to a DataFrame.
 """
 
 from tieout.functions.dates import bs_as_of_date, clean_date, date_rejected
@@ -10,6 +11,7 @@ from tieout.functions.money import (
     has_sub_cent,
     money_cell,
     to_money,
+    with_money,
 )
 from tieout.functions.text import (
     account_label_parts,
@@ -30,4 +32,5 @@ __all__ = [
     "money_cell",
     "strip_ws",
     "to_money",
+    "with_money",
 ]
