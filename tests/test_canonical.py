@@ -45,6 +45,15 @@ def test_registry_entries_count_facts_that_are_written(spark, clean_folder):
     assert sum(r["row_count"] for r in new.batches.collect()) == new.ar_ledger.count() + new.aging_snapshots.count()
 
 
+def test_invoices_are_moved_once_to_sum_equal_numbers(spark):
+    rows = [("b", i, "t", "k", num, "Invoice", "increase", Decimal(amount), "aging_detail") for i, (num, amount) in enumerate([("7", 5), ("7", 2), ("", 3), ("", 4), (None, 6)])]
+    items = spark.createDataFrame(rows, "batch_id string, row_idx int, tenant_id string, customer_key string, num string, txn_type string, direction string, amount decimal(19,4), report_type string")
+    dated = items.withColumns({"txn_date": F.lit(None).cast("date"), "due_date": F.lit(None).cast("date"), "terms": F.lit(""), "open_balance": F.col("amount"), "direction": F.lit(canonical.INCREASE)})
+    built = canonical.build_invoices(dated, "run")
+    assert [r["computed_balance"] for r in built.orderBy("row_idx").collect()] == [7, 7, 7, 7, None]
+    assert "Join" not in built._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_canonical_gates_pass_and_marts(spark, clean_folder):
     gate = tables.canonical_ar_gate(spark, clean_folder).collect()
     assert len(gate) == 6 and all(r["passed"] for r in gate)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass, fields, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -296,14 +296,14 @@ def build_invoices(directed: DataFrame, run_id: str) -> DataFrame:
 
     The computed balance sums every Invoice ledger row of the batch with the
     same number (blank numbers together), whatever the customer, so repeated
-    numbers show a non-zero delta.  It is an aggregate joined back, not a
-    lookup per invoice.
+    numbers show a non-zero delta.  Items are moved and sorted once, by batch
+    and number; a group never exceeds one file.
     """
     inv = directed.filter((F.col("report_type") == AGING_DETAIL) & (F.col("txn_type") == "Invoice"))
     signed = F.when(F.col("direction") == INCREASE, F.col("amount")).otherwise(-F.col("amount"))
-    sums = inv.groupBy("batch_id", F.col("num").alias("_num")).agg(F.sum(signed).cast(MONEY).alias("computed_balance"))
-    joined = inv.join(sums, (inv.batch_id == sums.batch_id) & (inv.num == sums._num), "left").drop(sums.batch_id)
-    return joined.select(
+    same_number = F.sum(signed).over(Window.partitionBy("batch_id", "num")).cast(MONEY)
+    summed = inv.withColumn("_sum", same_number).withColumn("computed_balance", F.when(F.col("num").isNotNull(), F.col("_sum")))
+    return summed.select(
         "batch_id", "row_idx", "tenant_id", F.nullif(F.col("num"), F.lit("")).alias("invoice_number"), "customer_key",
         "txn_date", "due_date", F.nullif(F.col("terms"), F.lit("")).alias("terms"),
         F.col("open_balance").alias("reported_balance"), "computed_balance",
