@@ -54,6 +54,13 @@ def test_invoices_are_moved_once_to_sum_equal_numbers(spark):
     assert "Join" not in built._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_load_job_writes_read_back_rows_once_for_its_gate(spark, clean_folder, monkeypatch):
+    staged, write = [], Close._staged
+    monkeypatch.setattr(Close, "_staged", lambda self, name, *args, **kwargs: staged.append(name) or write(self, name, *args, **kwargs))
+    assert tables.ar_load_job(spark, clean_folder).count() == 4
+    assert {"rb_summary", "rb_detail", "rb_open_items", "rb_endings", "ar_metrics"} <= set(staged)
+
+
 def test_canonical_gates_pass_and_marts(spark, clean_folder):
     gate = tables.canonical_ar_gate(spark, clean_folder).collect()
     assert len(gate) == 6 and all(r["passed"] for r in gate)

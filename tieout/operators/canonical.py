@@ -463,7 +463,8 @@ def readback_items(canon: Canonical, wanted: DataFrame) -> DataFrame:
     number, so n invoices that share a number give n x n rows.
     """
     ledger = canon.ar_ledger.join(wanted.select("batch_id"), "batch_id", "left_semi")
-    inv = canon.invoices.select(F.col("batch_id").alias("_b"), F.col("invoice_number").alias("_inv"), "due_date")
+    stored = canon.invoices.join(wanted.select("batch_id"), "batch_id", "left_semi")
+    inv = stored.select(F.col("batch_id").alias("_b"), F.col("invoice_number").alias("_inv"), "due_date")
     joined = ledger.join(
         inv,
         (ledger.batch_id == inv._b) & ledger.invoice_number.eqNullSafe(inv._inv) & (ledger.txn_type == "Invoice"),

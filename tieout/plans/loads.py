@@ -68,8 +68,9 @@ def canonical_ar_inputs(canon: cn.Canonical, wanted: DataFrame, stage=_same, key
     summary = stage("rb_summary", cn.readback_summary(canon, of(AGING_SUMMARY)))
     control = summary.groupBy(*keys).agg(F.first("grand_total").alias("amount"))
     summary = summary.filter(F.col("customer_key").isNotNull())
-    detail = stage("rb_detail", cn.readback_items(canon, of(AGING_DETAIL)))
-    oi = stage("rb_open_items", cn.readback_items(canon, of(OPEN_INVOICES)))
+    read = [*keys, "row_idx", "customer_key", "num", "open_balance", "bucket"]
+    detail = stage("rb_detail", cn.readback_items(canon, of(AGING_DETAIL)).select(*read))
+    oi = stage("rb_open_items", cn.readback_items(canon, of(OPEN_INVOICES)).select(*read))
 
     def item_sum(items, t):
         sums = items.groupBy(*keys).agg(F.sum("open_balance").cast(MONEY).alias("amount"))

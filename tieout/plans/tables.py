@@ -309,7 +309,7 @@ def ar_load_job(spark: SparkSession, folder: str, store_root: str | None = None)
     loaded = run_loads(spark, folder, store_root, side="ar")
     store = Store(spark, store_root)
     canon = store.canonical()
-    record_gate(store, canonical_ar_checks(canon, marts.snapshot_batches(canon)), "ar")
+    record_gate(store, canonical_ar_checks(canon, marts.snapshot_batches(canon), stage=loaded.c._staged), "ar")
     return loaded.ar_files
 
 
@@ -320,7 +320,7 @@ def cash_load_job(spark: SparkSession, folder: str, store_root: str | None = Non
     store = Store(spark, store_root)
     canon = store.canonical()
     gl = canon.batches.filter(F.col("report_type") == GENERAL_LEDGER).select(*SNAP, F.col("batch_id").alias("gl_batch_id"))
-    record_gate(store, canonical_cash_checks(canon, gl), "cash")
+    record_gate(store, canonical_cash_checks(canon, gl, stage=loaded.c._staged), "cash")
     return loaded.cash_files
 
 
