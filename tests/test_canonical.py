@@ -45,6 +45,15 @@ def test_registry_entries_count_facts_that_are_written(spark, clean_folder):
     assert sum(r["row_count"] for r in new.batches.collect()) == new.ar_ledger.count() + new.aging_snapshots.count()
 
 
+def test_hashes_of_exports_come_with_their_texts(spark, clean_folder):
+    c = Close(spark, clean_folder)
+    files = canonical.chosen_fingerprints(c, canonical.AR_TYPES)
+    assert set(files.inputFiles()) == set(c.decoded.inputFiles())
+    landed = {r["path"]: r["sha256"] for r in c.files.select("path", F.sha2("content", 256).alias("sha256")).collect()}
+    got = {r["path"]: r["sha256"] for r in canonical.chosen_fingerprints(c, canonical.AR_TYPES + canonical.CASH_TYPES).collect()}
+    assert len(got) == 6 and got.items() <= landed.items()
+
+
 def test_invoices_are_moved_once_to_sum_equal_numbers(spark):
     rows = [("b", i, "t", "k", num, "Invoice", "increase", Decimal(amount), "aging_detail") for i, (num, amount) in enumerate([("7", 5), ("7", 2), ("", 3), ("", 4), (None, 6)])]
     items = spark.createDataFrame(rows, "batch_id string, row_idx int, tenant_id string, customer_key string, num string, txn_type string, direction string, amount decimal(19,4), report_type string")

@@ -96,15 +96,20 @@ def customer_id(tenant: F.Column, key: F.Column) -> F.Column:
 # --- file decisions ----------------------------------------------------------------------------
 
 def chosen_fingerprints(c, types: list[str]) -> DataFrame:
-    """Chosen files of some report types with sha256 and detected encoding."""
-    from tieout.sources.decoding import decode_files
+    """Chosen files of some report types with sha256 and detected encoding.
 
-    files = c.chosen_files.filter(F.col("report_type").isin(*types))
-    decoded = decode_files(files)
-    return decoded.select(
-        "tenant_id", "as_of_date", "report_type", "path", "file_name", "received_at",
-        F.sha2(F.col("content"), 256).alias("sha256"), F.col("encoding").alias("detected_encoding"),
-    )
+    Those of exports are kept with their decoded texts; workbooks are hashed where they lie.
+    """
+    from tieout.sources.decoding import decode_files
+    from tieout.sources.fingerprint import with_sha256
+
+    sides = []
+    if set(types) & set(AR_TYPES):
+        sides.append(c.decoded)
+    if set(types) & set(CASH_TYPES):
+        sides.append(with_sha256(decode_files(c.chosen_content.filter(F.col("report_type").isin(*CASH_TYPES)))))
+    columns = [*SNAP, "report_type", "path", "file_name", "received_at", "sha256", F.col("encoding").alias("detected_encoding")]
+    return reduce(DataFrame.unionByName, [side.filter(F.col("report_type").isin(*types)).select(*columns) for side in sides])
 
 
 def registry_entries(c) -> DataFrame:
