@@ -1,8 +1,12 @@
+import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import landing_fixture as fx
+from tieout.config import SUMMARY_FIELDS
+from tieout.operators import checks
 from tieout.plans import files
 
 
@@ -124,3 +128,19 @@ def test_every_csv_quarantine_rule_fires(spark, tmp_path):
     }
     refused = files.refuse_quarantined_files(spark, folder).collect()
     assert len(refused) == 5 and {r["rule"] for r in refused} == {"quarantined_file"}
+
+
+def test_gate_figures_sum_the_detail_once(spark):
+    snapshot = spark.createDataFrame([("t", dt.date(2024, 1, 31))], "tenant_id string, as_of_date date")
+    flags = snapshot.select("*", *[F.lit(True).alias(name) for name in ("has_summary", "has_detail", "has_open_invoices", "has_cbd")])
+    bucket = F.when(F.col("id") < 2, F.lit("Current")).when(F.col("id") < 4, F.lit("1 - 30"))
+    items = spark.range(7).select(
+        F.lit("t").alias("tenant_id"), F.lit(dt.date(2024, 1, 31)).alias("as_of_date"), F.col("id").cast("int").alias("row_idx"), F.lit("k").alias("customer_key"),
+        F.col("id").cast("string").alias("num"), (F.col("id") + 1).cast("decimal(19,4)").alias("open_balance"), bucket.alias("bucket"),
+    )
+    summary = snapshot.select("*", F.lit("k").alias("customer_key"), *[F.lit(0).cast("decimal(19,4)").alias(name) for name in [*SUMMARY_FIELDS, "total"]])
+    amount = snapshot.withColumn("amount", F.lit(28).cast("decimal(19,4)"))
+    metrics = checks.ar_metrics(checks.ArInputs(flags, summary, items, items.filter("false"), amount, amount, amount, amount))
+    assert rows(metrics, "computed", "bucket_sum", "d_current", "d_d1_30", "d_d31_60") == [(28, 10, 3, 7, None)]
+    # Once for all sums by snapshot, once by invoice number and once by customer.
+    assert metrics._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 7") == 3
